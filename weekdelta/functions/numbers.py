@@ -76,6 +76,24 @@ def metric_value(raw: Column, is_percent) -> Column:
     return F.coalesce(pct, plain_value(raw))
 
 
+def typed_metrics(panel, catalog):
+    """The panel with each catalog metric replaced by its exact value.
+
+    One lambda parses all metrics of a row, which keeps generated code small
+    however many metrics the catalog has.
+    """
+    names = catalog.names
+    flags = F.array(*[F.lit(m.percent) for m in catalog.metrics])
+    raws = F.array(*[F.col(m).cast("string") for m in names])
+    values = F.transform(raws, lambda x, i: metric_value(x, F.element_at(flags, i + 1)))
+    rest = [c for c in panel.columns if c not in names]
+    keep_before = [c for c in rest if panel.columns.index(c) < panel.columns.index(names[0])]
+    keep_after = [c for c in rest if c not in keep_before]
+    return (panel.withColumn("_values", values)
+            .select(*keep_before, *[F.col("_values")[i].alias(m) for i, m in enumerate(names)],
+                    *keep_after))
+
+
 def display_text(value: Column, raw: Column) -> Column:
     """At most two decimals, halves away from zero, no trailing zeros; raw text otherwise."""
     rounded = F.round(value, 2).cast("decimal(38,2)").cast("string")

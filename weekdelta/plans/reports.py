@@ -152,10 +152,7 @@ def typed_panel(spark: SparkSession, root: str, spec: str | None = None, out: st
     if spec is not None:
         resolve_spec(spec)
     panel = M.merged_panel(load(spark, root), spec)
-    pct = set(EQUITY_CATALOG.percent_names)
-    typed = panel.select(DATE, CODE, "name", "sector",
-                         *[N.metric_value(F.col(m), m in pct).alias(m) for m in EQUITY_CATALOG.names],
-                         *URL_COLUMNS)
+    typed = N.typed_metrics(panel, EQUITY_CATALOG)
     out = out or output_path(spark, "typed_panel")
     IO.write_dated(typed, out)
     stored = spark.read.schema(typed.schema).parquet(out)
