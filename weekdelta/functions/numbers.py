@@ -51,6 +51,10 @@ def exact_decimal(number: Column, shift: int = 0) -> Column:
     return F.when(exp.isNotNull() & exact, text.try_cast(VALUE_TYPE))
 
 
+# Ordinary decimals that the target type holds exactly: cast without further checks.
+_PLAIN = r"^[+-]?[0-9]{1,16}(?:\.[0-9]{0,10})?$"
+
+
 def percent_value(raw: Column) -> Column:
     """Fraction for percent text such as ``12.5%`` or ``12 %``; NULL otherwise.
 
@@ -60,20 +64,22 @@ def percent_value(raw: Column) -> Column:
     t = trim_ws(raw)
     without_first = F.regexp_replace(t, r"^([^%]*)%", "$1")
     lead = F.regexp_extract(F.regexp_replace(without_first, f"^{WS}+", ""), f"^({NUMBER})", 1)
-    return F.when(t.endswith("%") & (lead != ""), exact_decimal(lead, -2)).cast(VALUE_TYPE)
+    fast = (lead.try_cast("decimal(26,10)") * F.lit(0.01).cast("decimal(3,2)")).cast(VALUE_TYPE)
+    value = F.when(lead.rlike(_PLAIN), fast).when(lead != "", exact_decimal(lead, -2))
+    return F.when(t.endswith("%"), value).cast(VALUE_TYPE)
 
 
 def plain_value(raw: Column) -> Column:
     """The number a whole trimmed text spells, or NULL."""
     t = trim_ws(raw)
-    return F.when(t.rlike(f"^{NUMBER}$"), exact_decimal(t)).cast(VALUE_TYPE)
+    return (F.when(t.rlike(_PLAIN), t.try_cast(VALUE_TYPE))
+            .when(t.rlike(f"^{NUMBER}$"), exact_decimal(t)).cast(VALUE_TYPE))
 
 
 def metric_value(raw: Column, is_percent) -> Column:
     """Numeric value of a metric cell: percent text first (percent metrics), then plain numbers."""
-    pct = F.when(is_percent if isinstance(is_percent, Column) else F.lit(bool(is_percent)),
-                 percent_value(raw))
-    return F.coalesce(pct, plain_value(raw))
+    flag = is_percent if isinstance(is_percent, Column) else F.lit(bool(is_percent))
+    return F.coalesce(F.when(flag, percent_value(raw)), plain_value(raw))
 
 
 def typed_metrics(panel, catalog):

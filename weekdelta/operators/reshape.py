@@ -27,14 +27,15 @@ def _str_map(pairs: dict) -> Column:
 
 
 def pivot_snapshots(panel: DataFrame, dates, catalog: Catalog = EQUITY_CATALOG,
-                    keys=IDENTITY, distinct_rows: bool = False) -> DataFrame:
+                    keys=IDENTITY, distinct_rows: bool = False, labelled: bool = False) -> DataFrame:
     """One row per identity with a ``cells`` map holding every metric on every date.
 
     For each identity and date the panel rows are gathered; the output has
     one row per way of choosing one row from every date the identity has,
     so an identity with unique rows gives exactly one row and repeated keys
     multiply as an outer merge would. Values are moved, never combined.
-    With ``distinct_rows`` exact copies are gathered once.
+    With ``distinct_rows`` exact copies are gathered once; with ``labelled``
+    the keys use report labels (``<label>_<date>``) instead of metric names.
 
     The panel is hash-partitioned on the identity once; both aggregations
     reuse that partitioning, so the plan has a single exchange whatever the
@@ -75,7 +76,9 @@ def pivot_snapshots(panel: DataFrame, dates, catalog: Catalog = EQUITY_CATALOG,
     blank = F.array_repeat(F.lit(None).cast("string"), n)
     desc_dates = F.array(*[F.lit(d) for d in sorted(dates, reverse=True)])
     values = F.flatten(F.transform(desc_dates, lambda d: F.coalesce(F.element_at(chosen, d), blank)))
-    key_arr = F.array(*[F.lit(k) for k in cell_keys(dates, names)])
+    key_names = F.array(*[F.lit(k) for k in (catalog.labels if labelled else names)])
+    key_arr = F.flatten(F.transform(desc_dates, lambda d: F.transform(
+        key_names, lambda k: F.concat(k, F.lit("_"), d))))
     return expanded.select(*keys, F.map_from_arrays(key_arr, values).alias("cells"))
 
 

@@ -47,12 +47,12 @@ def build_report(tables, dates, catalog: Catalog = EQUITY_CATALOG, by_code: bool
     spine_rows = D.filter_dates(tables[SPINE], dates)
     links = M.latest_links(spine_rows)
     if by_code:
-        pivoted = R.pivot_snapshots(panel, dates, catalog, keys=(CODE,), distinct_rows=distinct_rows)
+        labelled = R.pivot_snapshots(panel, dates, catalog, keys=(CODE,), distinct_rows=distinct_rows,
+                                     labelled=True)
         names = M.latest_panel_row(panel.select(CODE, DATE, "name", "sector"))
-        pivoted = pivoted.join(names.select(CODE, "name", "sector"), CODE, "left")
+        labelled = labelled.join(names.select(CODE, "name", "sector"), CODE, "left")
     else:
-        pivoted = R.pivot_snapshots(panel, dates, catalog, distinct_rows=distinct_rows)
-    labelled = R.label_columns(pivoted, catalog)
+        labelled = R.pivot_snapshots(panel, dates, catalog, distinct_rows=distinct_rows, labelled=True)
     report = R.layout_report(M.attach_latest(labelled, links), dates)
     return R.sort_report(report)
 
