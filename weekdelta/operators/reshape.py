@@ -65,21 +65,27 @@ def pivot_snapshots(panel: DataFrame, dates, catalog: Catalog = EQUITY_CATALOG,
                 .withColumn("_strides", F.when(F.col("_total") > 1, strides))
                 .withColumn("_idx", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_total") - 1))))
 
+    key_names = F.array(*[F.lit(k) for k in (catalog.labels if labelled else names)])
+    positions = F.array(*[F.lit(j) for j in range(n)])
+
     def pick(e, i):
         choice = F.when(F.col("_total") == 1, F.lit(1)).otherwise(
             (F.floor(F.col("_idx").cast("decimal(20,0)")
                      / F.element_at("_strides", i + 1).cast("decimal(20,0)"))
              % F.size(e["rows"])).cast("int") + 1)
-        return F.struct(e["d"].alias("d"), F.element_at(e["rows"], choice).alias("v"))
+        row = F.element_at(e["rows"], choice)
+        return F.transform(positions, lambda j: F.struct(
+            F.concat(F.get(key_names, j), F.lit("_"), e["d"]).alias("key"), F.get(row, j).alias("value")))
 
-    chosen = F.map_from_entries(F.transform("entries", pick))
-    blank = F.array_repeat(F.lit(None).cast("string"), n)
+    # Cells present in this output row, then laid over the constant map of every key
+    # (newest date first, catalog order) so absent dates read as NULL.
+    present = F.map_from_entries(F.flatten(F.transform("entries", pick)))
     desc_dates = F.array(*[F.lit(d) for d in sorted(dates, reverse=True)])
-    values = F.flatten(F.transform(desc_dates, lambda d: F.coalesce(F.element_at(chosen, d), blank)))
-    key_names = F.array(*[F.lit(k) for k in (catalog.labels if labelled else names)])
-    key_arr = F.flatten(F.transform(desc_dates, lambda d: F.transform(
+    all_keys = F.flatten(F.transform(desc_dates, lambda d: F.transform(
         key_names, lambda k: F.concat(k, F.lit("_"), d))))
-    return expanded.select(*keys, F.map_from_arrays(key_arr, values).alias("cells"))
+    blank = F.map_from_arrays(all_keys, F.array_repeat(F.lit(None).cast("string"), n * len(dates)))
+    cells = F.map_zip_with(blank, present, lambda _k, _none, v: v)
+    return expanded.select(*keys, cells.alias("cells"))
 
 
 def label_columns(report: DataFrame, catalog: Catalog = EQUITY_CATALOG) -> DataFrame:
