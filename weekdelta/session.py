@@ -24,3 +24,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """``<checkpoint root>/weekdelta/<parts...>``."""
     return "/".join([checkpoint_root(spark), "weekdelta", *parts])
+
+
+def cut_lineage(df):
+    """Materialize ``df`` in the shared checkpoint folder and return it without its lineage.
+
+    Used where one expensive intermediate feeds several outputs, so that it
+    is computed once and a lost executor does not recompute it from the
+    raw input.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession) + "/weekdelta/checkpoints")
+    return df.checkpoint(eager=True)
