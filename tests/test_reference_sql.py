@@ -19,6 +19,7 @@ JOBS = {
     "panel_cells": reports.panel_cells,
     "scan_snapshots": reports.scan_snapshots,
     "latest_snapshot_per_code": reports.latest_snapshot_per_code,
+    "report_summary": reports.report_summary,
     "missing_feed_rows": checks.missing_feed_rows,
     "orphan_feed_rows": checks.orphan_feed_rows,
     "feed_coverage": checks.feed_coverage,
@@ -48,7 +49,7 @@ def test_job_matches_reference_sql(spark, data_dir, name, scale):
 
 
 @pytest.mark.parametrize("name", ["merged_panel", "duplicate_keys", "name_changes", "near_miss_codes",
-                                  "latest_snapshot_per_code", "split_securities"])
+                                  "latest_snapshot_per_code", "split_securities", "report_summary"])
 def test_odd_rows(spark, data_dir, name):
     root = f"{data_dir}/odd"
     assert spark_rows(JOBS[name](spark, root)) == duckdb_rows(SQL[name], root)
