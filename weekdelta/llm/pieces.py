@@ -24,7 +24,7 @@ from weekdelta.llm.text_arrays import Texts, slices, span_hashes
 
 BLANK = "▁"
 KEY_BYTES = 8
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 3 << 19
 MEMO_BITS = 23
 
 
@@ -59,12 +59,12 @@ class PieceModel:
         for i in range(self.size):
             if processor.is_control(i):
                 spelled[i] = b""
-        self.lengths = np.array([*map(len, spelled), 0], np.int64)
+        self.lengths = np.array([*map(len, spelled), 0], np.int32)
         self.spelling = np.frombuffer(b"".join(spelled), np.uint8)
-        self.offsets = np.cumsum(self.lengths) - self.lengths
+        self.offsets = np.cumsum(self.lengths, dtype=np.int64) - self.lengths
         usable = [i for i in plain if self.merges.edges(names[i])]
         keys = [spelled[i][:KEY_BYTES] for i in usable]
-        self.usable = np.array(usable)
+        self.usable = np.array(usable, np.int32)
         self.low = np.array([int.from_bytes(k.ljust(KEY_BYTES, b"\0"), "big") for k in keys], np.uint64)
         self.high = np.array([int.from_bytes(k.ljust(KEY_BYTES, b"\xff"), "big") for k in keys], np.uint64)
         self.single = np.zeros(self.size, bool)
@@ -103,7 +103,7 @@ class PieceModel:
         for i in range(KEY_BYTES):
             keys = (keys << np.uint64(8)) | padded[i:i + len(data)]
         suffixes = np.argsort(keys)
-        keys = keys[suffixes]
+        keys, suffixes = keys[suffixes], suffixes.astype(np.int32)
         first = np.searchsorted(keys, self.low, "left")
         count = np.searchsorted(keys, self.high, "right") - first
         piece = np.repeat(self.usable, count)
@@ -127,14 +127,14 @@ class PieceModel:
         strange = np.flatnonzero(leads)
         if len(strange):
             lead = data[strange]
-            start = np.concatenate([start, strange])
-            piece = np.concatenate([piece, np.full(len(strange), self.unknown)])
-            length = np.concatenate([length, 1 + (lead >= 0xC0) + (lead >= 0xE0) + (lead >= 0xF0)])
-        depth = start + length - np.repeat(begin, end - begin + 1)[start]
+            start = np.concatenate([start, strange.astype(np.int32)])
+            piece = np.concatenate([piece, np.full(len(strange), self.unknown, np.int32)])
+            length = np.concatenate([length, np.int32(1) + (lead >= 0xC0) + (lead >= 0xE0) + (lead >= 0xF0)])
+        depth = start + length - np.repeat(begin.astype(np.int32), end - begin + 1)[start]
         order = np.argsort(depth.astype(np.uint16) if depth.max(initial=0) < 1 << 16 else depth, kind="stable")
         start, piece, length, depth = start[order], piece[order], length[order], depth[order]
         begins, nothing = self.size + 1, -1
-        last = np.full(len(data) + 1, nothing, np.int64)
+        last = np.full(len(data) + 1, nothing, np.int32)
         last[begin] = begins
         bounds = np.flatnonzero(np.diff(depth, prepend=-1, append=-1))
         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
@@ -206,7 +206,7 @@ class PieceModel:
         """UTF-8 bytes and byte length of each text; the first blank is left out."""
         lengths = self.lengths[ids]
         data = self.spelling[ranges(self.offsets[ids], lengths)]
-        ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(sizes)])]
+        ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])[np.concatenate([[0], np.cumsum(sizes)])]
         total = np.diff(ends)
         first = ends[:-1][total > 0]
         first = first[data[first] == ord(" ")]
