@@ -55,7 +55,7 @@ def features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return pairs % BUCKETS, pairs // BUCKETS
 
 
-def fit(toxic: Texts, unlabelled: Texts, prior: float, steps: int = 300, rate: float = 0.05,
+def fit(toxic: list[Texts], unlabelled: list[Texts], prior: float, steps: int = 300, rate: float = 0.05,
         decay: float = 2e-4, min_excess: float = 4.0) -> ToxicityModel:
     """Logistic regression under the non-negative positive-unlabelled risk, by Adam steps on all rows.
 
@@ -63,17 +63,24 @@ def fit(toxic: Texts, unlabelled: Texts, prior: float, steps: int = 300, rate: f
     the least difference from the expected number of texts, in standard deviations.
     """
     weights = np.zeros(BUCKETS)
-    if not len(toxic) or not len(unlabelled):
+    sizes = [sum(map(len, texts)) for texts in (toxic, unlabelled)]
+    if not all(sizes):
         return ToxicityModel(weights.astype(np.float32), -20.0)
-    groups = []
-    for texts in (toxic, unlabelled):
-        groups.append((*features(texts), len(texts)))
-    held, at_large = (np.bincount(f, minlength=BUCKETS) for f, _, _ in groups)
-    expected = (at_large + 0.5) * len(toxic) / len(unlabelled)
+    held, at_large = (sum(np.bincount(features(t)[0], minlength=BUCKETS) for t in texts) for texts in (toxic, unlabelled))
+    expected = (at_large + 0.5) * sizes[0] / sizes[1]
     used = np.flatnonzero(held - expected >= min_excess * np.sqrt(expected + 0.5))
     column = np.full(BUCKETS, -1)
     column[used] = np.arange(len(used))
-    groups = [(column[f][column[f] >= 0], o[column[f] >= 0], n) for f, o, n in groups]
+    groups = []
+    for texts in (toxic, unlabelled):
+        found, owners, n = [], [], 0
+        for part in texts:
+            feature, owner = features(part)
+            chosen = column[feature] >= 0
+            found.append(column[feature[chosen]])
+            owners.append(owner[chosen] + n)
+            n += len(part)
+        groups.append((np.concatenate(found), np.concatenate(owners), n))
     w = np.zeros(len(used) + 1)
     w[-1] = np.log(prior / (1 - prior))
     first, second = np.zeros_like(w), np.zeros_like(w)
@@ -99,7 +106,7 @@ def fit(toxic: Texts, unlabelled: Texts, prior: float, steps: int = 300, rate: f
     return ToxicityModel(weights.astype(np.float32), float(w[-1]))
 
 
-def train(docs: DataFrame, labels: DataFrame, toxic: int = 3000, unlabelled: int = 9000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, toxic: int = 2500, unlabelled: int = 7500) -> ToxicityModel:
     """Fit on about that many confirmed toxic texts and texts at large.
 
     The share of toxic texts is taken from all labels. Labels without a document, and NULL ones, do not count.
@@ -109,7 +116,7 @@ def train(docs: DataFrame, labels: DataFrame, toxic: int = 3000, unlabelled: int
     prior = known.agg(F.avg("toxic")).first()[0] or 0.0
     if not 0 < prior < 1:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), -20.0)
-    pack = lambda rows: next(slices(pa.array([r[0] for r in rows.collect()], pa.string()), 1 << 40), None)
+    pack = lambda rows: list(slices(pa.array([r[0] for r in rows.collect()], pa.string())))
     some = pack(sample(known.where("toxic = 1").select("text"), "text", toxic).orderBy("text"))
     rest = pack(sample(docs.select("text"), "text", unlabelled).orderBy("text"))
     return fit(some, rest, prior)
