@@ -54,7 +54,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over ``documents`` in ``sf_dir``; each result is a Parquet table in the shared output folder."""
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = output_path(spark, "corpus", uuid.uuid4().hex, name)
+        path = output_path(spark, sf_dir, "corpus", uuid.uuid4().hex, name)
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
