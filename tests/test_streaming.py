@@ -56,9 +56,9 @@ def test_latest_links_upsert_restart(spark, sf001, landing):
     early, late = _split(spine, "target_date", 4, landing, 2)
     _land(spark, landing, early, 0)
     out = landing + "/links"
-    S.latest_links_upsert(spark, sf001, out=out, spine_path=landing + "/landing", buckets=4)
+    S.latest_links_upsert(spark, sf001, out=out, spine_path=landing + "/landing")
     _land(spark, landing, late, len(early))
-    got = S.latest_links_upsert(spark, sf001, out=out, spine_path=landing + "/landing", buckets=4)
+    got = S.latest_links_upsert(spark, sf001, out=out, spine_path=landing + "/landing")
     w = Window.partitionBy("code").orderBy(*S.link_order())
     want = (spine.withColumn("rn", F.row_number().over(w)).where("rn = 1")
             .select("code", "target_date", "name", "url_val", "url_quote", "url_fin"))

@@ -41,14 +41,15 @@ def exact_decimal(number: Column, shift: int = 0) -> Column:
     whole = F.regexp_extract(mantissa, r"^([0-9]*)", 1)
     frac = F.regexp_extract(mantissa, r"\.([0-9]*)$", 1)
     exp_text = F.regexp_extract(number, r"[eE]([+-]?[0-9]+)$", 1)
-    exp = F.when(exp_text == "", F.lit(0)).otherwise(exp_text.try_cast("int")) + F.lit(shift)
+    given = F.when(exp_text == "", F.lit(0)).otherwise(exp_text.try_cast("int"))
+    # No text is long enough for an exponent beyond this to give a value that fits.
+    exp = F.when(given.between(-1_000_000, 1_000_000), given) + F.lit(shift)
     digits = F.concat(whole, frac)
     trailing_zeros = F.length(digits) - F.length(F.regexp_replace(digits, "0+$", ""))
     is_zero = digits.rlike("^0*$")
     needed_scale = F.length(frac) - exp - trailing_zeros
-    exact = is_zero | (needed_scale <= SCALE)
     text = F.concat(sign, mantissa, F.lit("E"), exp.cast("string"))
-    return F.when(exp.isNotNull() & exact, text.try_cast(VALUE_TYPE))
+    return F.when(is_zero, F.lit(0).cast(VALUE_TYPE)).when(needed_scale <= SCALE, text.try_cast(VALUE_TYPE))
 
 
 # Ordinary decimals that the target type holds exactly: cast without further checks.

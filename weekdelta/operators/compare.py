@@ -28,16 +28,18 @@ def _sorted_cells(catalog: Catalog):
         F.regexp_extract(e["key"], HEADER, 2).alias("d"),
         e["key"].alias("k"),
         e["value"].alias("raw")))
-    metric_cells = F.array_sort(F.filter(entries, lambda x: x["metric"].isNotNull()
-                                         & x["k"].rlike(HEADER)))
+    found = F.array_sort(F.filter(entries, lambda x: x["metric"].isNotNull() & x["k"].rlike(HEADER)))
+    # Every cell is read as a number once, before it meets its neighbour.
+    metric_cells = F.transform(found, lambda x: x.withField(
+        "value", N.metric_value(x["raw"], x["metric"].isin(catalog.percent_names))))
 
     def with_prev(x, i):
         prev = F.get(CELL, i - 1)  # NULL for the first element
         same = F.coalesce(prev["metric"] == x["metric"], F.lit(False))
         return F.struct(x["metric"].alias("metric"), x["d"].alias("d"), x["k"].alias("k"),
-                        x["raw"].alias("raw"),
+                        x["raw"].alias("raw"), x["value"].alias("value"),
                         F.when(same, prev["d"]).alias("prev_d"),
-                        F.when(same, prev["raw"]).alias("prev_raw"))
+                        F.when(same, prev["value"]).alias("prev_value"))
 
     return metric_cells, with_prev
 
@@ -47,12 +49,8 @@ def report_cells(report: DataFrame, catalog: Catalog = EQUITY_CATALOG, keys=IDEN
     metric_cells, with_prev = _sorted_cells(catalog)
     paired = (report.select(*keys, metric_cells.alias(CELL))
               .select(*keys, F.inline(F.transform(CELL, with_prev))))
-    pct = F.col("metric").isin(catalog.percent_names)
-    return paired.select(
-        *keys, "metric", F.col("d").alias(DATE), "raw",
-        N.metric_value(F.col("raw"), pct).alias("value"),
-        F.col("prev_d").alias("prev_date"),
-        N.metric_value(F.col("prev_raw"), pct).alias("prev_value"))
+    return paired.select(*keys, "metric", F.col("d").alias(DATE), "raw", "value",
+                         F.col("prev_d").alias("prev_date"), "prev_value")
 
 
 def previous_snapshot(report: DataFrame, catalog: Catalog = EQUITY_CATALOG) -> DataFrame:
@@ -87,8 +85,7 @@ def highlight_report(report: DataFrame, catalog: Catalog = EQUITY_CATALOG) -> Da
     metric_cells, with_prev = _sorted_cells(catalog)
 
     def color_entry(x):
-        is_pct = x["metric"].isin(catalog.percent_names)
-        d = N.direction(N.metric_value(x["raw"], is_pct), N.metric_value(x["prev_raw"], is_pct))
+        d = N.direction(x["value"], x["prev_value"])
         return F.struct(F.concat(x["k"], F.lit("_color")).alias("key"),
                         N.direction_color(d).alias("value"))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekdelta.catalog import (COLUMN_LABELS, DATE, EQUITY_CATALOG, IDENTITY, REPORT_DATES,
+from weekdelta.catalog import (CODE, COLUMN_LABELS, DATE, EQUITY_CATALOG, IDENTITY, REPORT_DATES,
                                URL_COLUMNS, Catalog)
 
 HEADER = r"^(.*)_([0-9]{8})$"
@@ -27,18 +27,19 @@ def _str_map(pairs: dict) -> Column:
 
 
 def pivot_snapshots(panel: DataFrame, dates, catalog: Catalog = EQUITY_CATALOG,
-                    keys=IDENTITY, distinct_rows: bool = False, labelled: bool = False) -> DataFrame:
+                    keys=IDENTITY, stacked: bool = False, labelled: bool = False) -> DataFrame:
     """One row per identity with a ``cells`` map holding every metric on every date.
 
     For each identity and date the panel rows are gathered; the output has
     one row per way of choosing one row from every date the identity has,
     so an identity with unique rows gives exactly one row and repeated keys
     multiply as an outer merge would. Values are moved, never combined.
-    With ``distinct_rows`` exact copies are gathered once; with ``labelled``
+    With ``stacked`` they do not multiply: the first output row holds the first
+    row of every date, the second row the second ones, and so on. With ``labelled``
     the keys use report labels (``<label>_<date>``) instead of metric names.
 
-    The panel is hash-partitioned on the identity once; both aggregations
-    reuse that partitioning, so the plan has a single exchange whatever the
+    The panel is hash-partitioned on the code once; both aggregations and the
+    later join with the links reuse that partitioning, so the plan has a single exchange whatever the
     number of dates, and a group holds one identity's history, bounded by
     the number of dates.
     """
@@ -49,15 +50,14 @@ def pivot_snapshots(panel: DataFrame, dates, catalog: Catalog = EQUITY_CATALOG,
         return panel.sparkSession.createDataFrame(
             [], ", ".join(f"{k} string" for k in keys) + ", cells map<string,string>")
     vals = F.array(*[F.col(m).cast("string") for m in names])
-    gather = F.collect_set(vals) if distinct_rows else F.collect_list(vals)
     per_date = (panel.where(F.col(DATE).isin(dates))
-                .repartition(*keys)
-                .groupBy(*keys, DATE).agg(F.array_sort(gather).alias("rows")))
+                .repartition(CODE)
+                .groupBy(*keys, DATE).agg(F.array_sort(F.collect_list(vals)).alias("rows")))
     per_id = per_date.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct(F.col(DATE).alias("d"), F.col("rows")))).alias("entries"))
 
     sizes = F.transform("entries", lambda e: F.size(e["rows"]).cast("long"))
-    total = F.aggregate(sizes, F.lit(1).cast("long"), lambda a, x: a * x)
+    total = F.array_max(sizes) if stacked else F.aggregate(sizes, F.lit(1).cast("long"), lambda a, x: a * x)
     strides = F.aggregate(sizes, F.array(F.lit(1).cast("long")),
                           lambda acc, x: F.concat(acc, F.array(F.element_at(acc, -1) * x)))
     expanded = (per_id
@@ -73,7 +73,7 @@ def pivot_snapshots(panel: DataFrame, dates, catalog: Catalog = EQUITY_CATALOG,
             (F.floor(F.col("_idx").cast("decimal(20,0)")
                      / F.element_at("_strides", i + 1).cast("decimal(20,0)"))
              % F.size(e["rows"])).cast("int") + 1)
-        row = F.element_at(e["rows"], choice)
+        row = F.get(e["rows"], F.col("_idx").cast("int")) if stacked else F.element_at(e["rows"], choice)
         return F.transform(positions, lambda j: F.struct(
             F.concat(F.get(key_names, j), F.lit("_"), e["d"]).alias("key"), F.get(row, j).alias("value")))
 

@@ -40,13 +40,13 @@ def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
 def dedupe_snapshots(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Distinct rows with copy counts; writes deduplicated tables and a review table of conflicts."""
     tables = load(spark, root)
-    out = out or output_path(spark, "dedupe_snapshots")
+    out = out or output_path(spark, root, "dedupe_snapshots")
     result = Q.dedupe_snapshots(tables)
-    IO.publish(spark, result, out + "/rows", "parquet")
-    stored = IO.read_wide(spark, out + "/rows", "parquet")
+    version = IO.publish(spark, result, out + "/rows", "parquet", may_be_empty=True)
+    stored = spark.read.schema(result.schema).parquet(version)
     for t in tables:
-        IO.publish(spark, tables[t].distinct(), f"{out}/{t}", "parquet")
-    IO.publish(spark, stored.where("conflict"), out + "/conflicts", "parquet")
+        IO.publish(spark, tables[t].distinct(), f"{out}/{t}", "parquet", may_be_empty=True)
+    IO.publish(spark, stored.where("conflict"), out + "/conflicts", "parquet", may_be_empty=True)
     return stored
 
 
@@ -88,11 +88,7 @@ def history_cells(spark: SparkSession, root: str, out: str | None = None) -> Dat
     tables = load(spark, root)
     dates = D.collect_dates(tables[SPINE])
     cells = H.history_cells(M.merged_panel(tables), dates)
-    out = out or output_path(spark, "history_cells")
+    out = out or output_path(spark, root, "history_cells")
     IO.write_dated(cells, out)
     return spark.read.schema(cells.schema).parquet(out).select(*cells.columns)
 
-
-def security_of_interest(spark: SparkSession, root: str) -> str | None:
-    row = load(spark, root)[SPINE].agg(F.min(CODE)).first()
-    return row[0] if row else None

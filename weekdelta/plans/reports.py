@@ -36,27 +36,37 @@ def load(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 # ---------------------------------------------------------------- building blocks
 
 def build_report(tables, dates, catalog: Catalog = EQUITY_CATALOG, by_code: bool = False,
-                 distinct_rows: bool = False) -> DataFrame:
+                 stacked: bool = False) -> DataFrame:
     """The comparison report over ``dates``: labelled cells, latest links, sorted rows."""
     spark = tables[SPINE].sparkSession
     if not dates:
-        return spark.createDataFrame([], "report_dates string, code string, name string, "
-                                         "sector string, cells map<string,string>, url_val string, "
-                                         "url_quote string, url_fin string")
+        return empty_report(spark)
     panel = M.merged_panel(tables, None, catalog, dates=dates)
     spine_rows = D.filter_dates(tables[SPINE], dates)
     links = M.latest_links(spine_rows)
     if by_code:
-        labelled = R.pivot_snapshots(panel, dates, catalog, keys=(CODE,), distinct_rows=distinct_rows,
+        labelled = R.pivot_snapshots(panel, dates, catalog, keys=(CODE,), stacked=stacked,
                                      labelled=True)
         names = M.latest_panel_row(panel.select(CODE, DATE, "name", "sector"))
         labelled = labelled.join(names.select(CODE, "name", "sector"), CODE, "left")
     else:
-        labelled = R.pivot_snapshots(panel, dates, catalog, distinct_rows=distinct_rows, labelled=True)
+        labelled = R.pivot_snapshots(panel, dates, catalog, stacked=stacked, labelled=True)
     report = R.layout_report(M.attach_latest(labelled, links), dates)
     return R.sort_report(report)
 
 
+def empty_report(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], "report_dates string, code string, name string, sector string, "
+                                     "cells map<string,string>, url_val string, url_quote string, url_fin string")
+
+
+def committed(spark: SparkSession, version: str | None, fmt: str) -> DataFrame:
+    """The report that a run committed as ``version``, sorted; no rows when it committed none."""
+    if version is None:
+        return empty_report(spark)
+    return R.sort_report(IO.read_version(spark, version, fmt))
+
+
 def report_for_spec(spark, root, spec, catalog=EQUITY_CATALOG, by_code=False):
     resolve_spec(spec)
     tables = load(spark, root)
@@ -153,7 +163,7 @@ def typed_panel(spark: SparkSession, root: str, spec: str | None = None, out: st
         resolve_spec(spec)
     panel = M.merged_panel(load(spark, root), spec)
     typed = N.typed_metrics(panel, EQUITY_CATALOG)
-    out = out or output_path(spark, "typed_panel")
+    out = out or output_path(spark, root, "typed_panel")
     IO.write_dated(typed, out)
     stored = spark.read.schema(typed.schema).parquet(out)
     if spec is not None:
@@ -247,72 +257,69 @@ def comparison_report(spark: SparkSession, root: str, spec: str = DEFAULT_SPEC,
                       out: str | None = None) -> DataFrame:
     """The report for ``spec``, published wide to ``out``; returned in map form."""
     report, dates = report_for_spec(spark, root, spec)
-    IO.write_report(spark, report, out or output_path(spark, "comparison_report"), dates)
-    return report
+    version = IO.write_report(spark, report, out or output_path(spark, root, "comparison_report"), dates)
+    return committed(spark, version, "parquet")
 
 
 def comparison_report_by_code(spark: SparkSession, root: str, spec: str = DEFAULT_SPEC,
                               out: str | None = None) -> DataFrame:
     report, dates = report_for_spec(spark, root, spec, by_code=True)
-    IO.write_report(spark, report, out or output_path(spark, "comparison_report_by_code"), dates)
-    return report
+    version = IO.write_report(spark, report, out or output_path(spark, root, "comparison_report_by_code"), dates)
+    return committed(spark, version, "parquet")
 
 
 def latest_weeks_report(spark: SparkSession, root: str, n: int = 4, out: str | None = None) -> DataFrame:
     """The weekly run: the report over the newest ``n`` dates, written with its annotated cells."""
     tables = load(spark, root)
     dates = D.newest_dates(tables[SPINE], n)
-    report = build_report(tables, dates)
-    out = out or output_path(spark, "latest_weeks_report")
-    if IO.publish_report_text(spark, report, out + "/report", dates):
-        cells = C.annotate_cells(IO.read_report(spark, out + "/report"))
-        IO.publish(spark, cells, out + "/cells", "parquet")
+    out = out or output_path(spark, root, "latest_weeks_report")
+    version = IO.write_report(spark, build_report(tables, dates), out + "/table", dates)
+    report = committed(spark, version, "parquet")
+    if text := IO.publish_report_text(spark, report, out + "/report", dates):
+        IO.publish(spark, C.annotate_cells(IO.read_version(spark, text, "csv")), out + "/cells", "parquet")
     return report
 
 
 def full_history_report(spark: SparkSession, root: str) -> DataFrame:
     """The report over every date held.
 
-    Exact copies of a panel row are gathered once here: over hundreds of
-    dates, choosing among copies would multiply rows exponentially without
-    adding a single distinct value.
+    Over hundreds of dates, one row for every choice among repeated rows
+    would be too many to write. Here an identity has as many rows as its
+    fullest date, and every panel row stands in one of them.
     """
     tables = load(spark, root)
     dates = D.collect_dates(tables[SPINE])
-    return build_report(tables, dates, distinct_rows=True)
+    return build_report(tables, dates, stacked=True)
 
 
 def write_report(spark: SparkSession, root: str, spec: str = DEFAULT_SPEC, out: str | None = None) -> DataFrame:
     report, dates = report_for_spec(spark, root, spec)
-    out = out or output_path(spark, "write_report")
-    IO.write_report(spark, report, out, dates)
-    return R.from_wide(IO.read_wide(spark, out, "parquet"))
+    out = out or output_path(spark, root, "write_report")
+    return committed(spark, IO.write_report(spark, report, out, dates), "parquet")
 
 
 def publish_report_text(spark: SparkSession, root: str, spec: str = DEFAULT_SPEC,
                         out: str | None = None) -> DataFrame:
     report, dates = report_for_spec(spark, root, spec)
-    out = out or output_path(spark, "publish_report_text")
-    IO.publish_report_text(spark, report, out, dates)
-    wide = IO.read_wide(spark, out)
-    return IO.stringify_cells(R.from_wide(wide))
+    out = out or output_path(spark, root, "publish_report_text")
+    return IO.stringify_cells(committed(spark, IO.publish_report_text(spark, report, out, dates), "csv"))
 
 
 def read_report(spark: SparkSession, root: str, spec: str = DEFAULT_SPEC, out: str | None = None) -> DataFrame:
-    out = out or output_path(spark, "publish_report_text")
+    out = out or output_path(spark, root, "publish_report_text")
     report, dates = report_for_spec(spark, root, spec)
-    IO.publish_report_text(spark, report, out, dates)
-    return IO.read_report(spark, out)
+    return committed(spark, IO.publish_report_text(spark, report, out, dates), "csv")
 
 
 def annotate_report(spark: SparkSession, root: str, spec: str = DEFAULT_SPEC, out: str | None = None) -> DataFrame:
     """Publish, read back, and annotate every metric cell; the cells are written too."""
-    out = out or output_path(spark, "annotate_report")
+    out = out or output_path(spark, root, "annotate_report")
     report, dates = report_for_spec(spark, root, spec)
-    IO.publish_report_text(spark, report, out + "/report", dates)
-    cells = C.annotate_cells(IO.read_report(spark, out + "/report"))
-    IO.publish(spark, cells, out + "/cells", "parquet")
-    return cells
+    version = IO.publish_report_text(spark, report, out + "/report", dates)
+    if version is None:
+        return C.annotate_cells(empty_report(spark))
+    cells = C.annotate_cells(IO.read_version(spark, version, "csv"))
+    return spark.read.schema(cells.schema).parquet(IO.publish(spark, cells, out + "/cells", "parquet", may_be_empty=True))
 
 
 def highlight_report(spark: SparkSession, root: str, spec: str = DEFAULT_SPEC) -> DataFrame:
@@ -339,13 +346,15 @@ def change_signals(spark: SparkSession, root: str, spec: str = DEFAULT_SPEC) ->
 
 def snapshot_diff(spark: SparkSession, root: str, d_old: str | None = None,
                   d_new: str | None = None) -> DataFrame:
-    """Rises and falls between two chosen dates, ignoring the dates between them."""
+    """Rises and falls between two dates, ignoring the dates between them.
+
+    A missing ``d_new`` is the newest date, a missing ``d_old`` the last one before ``d_new``.
+    """
     tables = load(spark, root)
     if d_old is None or d_new is None:
-        newest = D.newest_dates(tables[SPINE], 2)
-        if len(newest) < 2:
-            newest = [None, None]
-        d_old, d_new = newest
+        held = D.collect_dates(tables[SPINE])
+        d_new = d_new or max(held, default=None)
+        d_old = d_old or max((d for d in held if d < (d_new or "")), default=None)
     chosen = [d for d in (d_old, d_new) if d is not None]
     held = set(D.collect_dates(D.filter_dates(tables[SPINE], chosen)))
     dates = sorted(held) if len(chosen) == 2 and set(chosen) <= held else []
@@ -368,9 +377,7 @@ def signal_counts_by_sector(spark: SparkSession, root: str, spec: str = DEFAULT_
     cells = C.add_signals(C.report_cells(report)).where(F.col("prev_date").isNotNull())
     return (cells.groupBy(DATE, "sector").agg(
         F.count(F.when(F.col("direction") == "up", 1)).alias("ups"),
-        F.count(F.when(F.col("direction") == "down", 1)).alias("downs"),
-        F.count("raw").alias("_present"))
-        .where("_present > 0").drop("_present"))
+        F.count(F.when(F.col("direction") == "down", 1)).alias("downs")))
 
 
 def security_signal_summary(spark: SparkSession, root: str, spec: str = DEFAULT_SPEC) -> DataFrame:

@@ -4,9 +4,9 @@ An output folder holds one subfolder per written version and a
 ``_commits`` folder with one empty marker per finished version. A writer
 writes its version completely, then creates its marker; readers take the
 newest marked version. Publication is therefore all-or-nothing on any
-Hadoop-compatible store, and earlier versions are never touched. A run
-that turns out to have no rows removes the version folder it has just
-made, so the output folder is left as it was.
+Hadoop-compatible store, and earlier versions are never touched. A report
+that turns out to have no rows is not committed: its version folder, just
+made, is removed again. A table may become empty.
 """
 
 from __future__ import annotations
@@ -64,22 +64,19 @@ def resolve_readable(spark: SparkSession, path: str) -> str:
     return committed_version(spark, path) or path
 
 
-def publish(spark: SparkSession, df: DataFrame, path: str, fmt: str, options=None) -> str | None:
-    """Write ``df`` as a new version under ``path`` and commit it, unless it has no rows.
+def publish(spark: SparkSession, df: DataFrame, path: str, fmt: str, options=None,
+            may_be_empty: bool = False) -> str | None:
+    """Write ``df`` as a new version under ``path`` and commit it, if it has rows or ``may_be_empty``.
 
     Returns the committed version folder, or None when nothing was published.
     """
-    fs, root = _fs(spark, path)
-    root_existed = fs.exists(root)
+    fs, _ = _fs(spark, path)
     version = new_version()
     target = f"{path.rstrip('/')}/{version}"
     df.write.mode("errorifexists").format(fmt).options(**(options or {})).save(target)
-    reread = spark.read.format(fmt).options(**(options or {})).load(target)
-    if reread.isEmpty():
+    if not may_be_empty and spark.read.format(fmt).options(**(options or {})).load(target).isEmpty():
         # Remove only what this run created.
         fs.delete(_child(spark, path, version), True)
-        if not root_existed:
-            fs.delete(root, True)
         return None
     marker = _child(spark, f"{path.rstrip('/')}/{COMMITS}", version)
     fs.create(marker, False).close()
@@ -124,6 +121,11 @@ def read_wide(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     return spark.read.format(fmt).load(folder)
 
 
+def read_version(spark: SparkSession, version: str, fmt: str) -> DataFrame:
+    """One committed version in map form."""
+    return from_wide(spark.read.options(**(CSV_READ if fmt == "csv" else {})).format(fmt).load(version))
+
+
 def read_report(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     """A published report in map form; a missing folder fails."""
     return from_wide(read_wide(spark, path, fmt))

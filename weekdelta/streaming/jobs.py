@@ -68,11 +68,13 @@ def incremental_signals(spark: SparkSession, root: str, out: str | None = None,
     """Signals of every newly arrived spine date against the previous spine date.
 
     ``spine_path`` (default ``<root>/listings.parquet``) is read as a stream of
-    snapshot rows; the feeds under ``root`` are lookups. Each batch's dates
-    are recomputed from the spine seen so far and written as whole date
-    partitions of the signals table.
+    snapshot rows; the feeds under ``root`` are lookups. Each batch's dates, and
+    the date after each of them, whose previous date may have changed, are
+    recomputed from the spine landed so far and written as whole date
+    partitions of the signals table. A placeholder row without metric lets a
+    date without signals replace an earlier result.
     """
-    out = out or output_path(spark, "incremental_signals")
+    out = out or output_path(spark, root, "incremental_signals")
     spine_path = spine_path or table_path(root, SPINE)
     feeds = {f: read_snapshots(spark, table_path(root, f), f) for f in FEEDS}
     stream = spark.readStream.schema(declared_schema(SPINE))
@@ -85,16 +87,17 @@ def incremental_signals(spark: SparkSession, root: str, out: str | None = None,
         if not new_dates:
             return
         spine = spark.read.schema(declared_schema(SPINE)).parquet(spine_path)
-        seen = sorted(r[0] for r in spine.select(DATE).distinct()
-                      .where(F.col(DATE) <= max(new_dates)).collect())
+        seen = sorted(r[0] for r in spine.select(DATE).distinct().collect())
         prev = H.previous_date_map(seen)
-        wanted = sorted(set(new_dates) | {prev[d] for d in new_dates if d in prev})
+        touched = sorted({*new_dates, *(d for d, p in prev.items() if p in new_dates)})
+        wanted = sorted({*touched, *(prev[d] for d in touched if d in prev)})
         tables = dict(feeds, listings=spine.where(F.col(DATE).isin(wanted)))
-        signals = H.history_signals(M.merged_panel(tables), seen, only_dates=new_dates)
-        IO.write_dated(signals, out + "/signals")
+        signals = H.history_signals(M.merged_panel(tables), seen, only_dates=touched)
+        markers = spark.createDataFrame([(d,) for d in touched], "target_date string")
+        IO.write_dated(signals.unionByName(markers, allowMissingColumns=True), out + "/signals")
 
     _run(stream, handle, out + "/_checkpoint", available_now)
-    return _read_or_empty(spark, out + "/signals", SIGNAL_SCHEMA).select(
+    return _read_or_empty(spark, out + "/signals", SIGNAL_SCHEMA).where("metric is not null").select(
         "code", "name", "sector", "metric", "target_date", "value", "prev_date", "prev_value", "direction")
 
 
@@ -110,9 +113,9 @@ def ingest_weekly_stream(spark: SparkSession, root: str, out: str | None = None,
     every (feed, target_date) that the batch's file names touch, from all
     lines landed so far, and replaces those date partitions. A re-sent file
     that drops a code therefore removes the row, or lets another delivery's
-    line win.
+    line win. The bad lines of the batch's deliveries go to its folder in ``quarantine``.
     """
-    out = out or output_path(spark, "ingest_stream")
+    out = out or output_path(spark, root, "ingest_stream")
     lines_path = lines_path or f"{root.rstrip('/')}/feed_lines.parquet"
     stream = spark.readStream.schema(LINES_SCHEMA)
     if max_files:
@@ -123,6 +126,9 @@ def ingest_weekly_stream(spark: SparkSession, root: str, out: str | None = None,
         batch.write.mode("overwrite").parquet(f"{out}/landed/batch={batch_id:012d}")
         landed = L.distinct_lines(spark.read.schema(LINES_SCHEMA).parquet(f"{out}/landed"))
         files = batch.select("file_name").distinct()
+        arrived = batch.select(*L.DELIVERY).distinct()
+        L.quarantine(L.judge_lines(landed.join(arrived, L.DELIVERY, "left_semi"))) \
+            .write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id:012d}")
         touched = sorted(r[0] for r in L.judge_lines(landed.join(files, "file_name", "left_semi"))
                          .where(F.col("feed").isNotNull() & F.col("reason").isNull())
                          .select(DATE).distinct().collect())
@@ -158,37 +164,30 @@ def link_order():
 
 
 def latest_links_upsert(spark: SparkSession, root: str, out: str | None = None,
-                        spine_path: str | None = None, buckets: int = 64,
+                        spine_path: str | None = None,
                         max_files: int | None = None, available_now: bool = True) -> DataFrame:
-    """A per-code table of current name and links, merged in batch by batch.
+    """A per-code table of current name and links, kept up batch by batch.
 
-    The table is partitioned into hash buckets of the code. A batch rewrites
-    only the buckets its codes fall in: stored rows and the batch's rows
-    compete, and a code keeps its row with the greatest date (ties to the
-    links, then the name, that sort first, NULLs last), so an older row
-    never replaces a newer one and a replayed batch changes nothing.
+    A batch adds its best row per code in a folder of its own and leaves all
+    others alone; reading picks each code's winner. That is the row with the
+    greatest date (ties to the links, then the name, that sort first, NULLs
+    last), so an older row never replaces a newer one, and a replayed batch
+    rewrites the same folder.
     """
-    out = out or output_path(spark, "latest_links")
+    out = out or output_path(spark, root, "latest_links")
     spine_path = spine_path or table_path(root, SPINE)
-    schema = declared_schema(SPINE)
-    table = out + "/table"
-    stored_schema = ("code string, target_date string, name string, url_val string, "
-                     "url_quote string, url_fin string, bucket int")
-    stream = spark.readStream.schema(schema)
+    columns = [CODE, DATE, "name", *URL_COLUMNS]
+    stream = spark.readStream.schema(declared_schema(SPINE))
     if max_files:
         stream = stream.option("maxFilesPerTrigger", max_files)
     stream = stream.parquet(_stream_source(spark, spine_path))
 
-    def handle(batch: DataFrame, _batch_id: int):
-        rows = batch.select(CODE, DATE, "name", *URL_COLUMNS).withColumn(
-            "bucket", F.pmod(F.xxhash64(CODE), F.lit(buckets)).cast("int"))
-        hit = rows.select("bucket").distinct()
-        stored = _read_or_empty(spark, table, stored_schema).join(hit, "bucket", "left_semi")
-        pool = stored.unionByName(rows)
-        w = Window.partitionBy(CODE).orderBy(*link_order())
-        best = pool.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-        best.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("bucket").parquet(table)
+    def best(rows: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(CODE).orderBy(*link_order()))
+        return rows.select(*columns, place.alias("_place")).where("_place = 1").select(*columns)
+
+    def handle(batch: DataFrame, batch_id: int):
+        best(batch).write.mode("overwrite").parquet(f"{out}/table/batch={batch_id:012d}")
 
     _run(stream, handle, out + "/_checkpoint", available_now)
-    return _read_or_empty(spark, table, stored_schema).select(CODE, DATE, "name", *URL_COLUMNS)
+    return best(_read_or_empty(spark, out + "/table", ", ".join(f"{c} string" for c in columns)))
