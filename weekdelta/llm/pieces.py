@@ -26,6 +26,7 @@ BLANK = "▁"
 KEY_BYTES = 8
 SLICE_BYTES = 3 << 19
 MEMO_BITS = 23
+PART_IDS = 500_000
 
 
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -242,7 +243,12 @@ def decode(ids: Column, model: bytes) -> Column:
     @F.arrow_udf("string")
     def spelled(lists: pa.Array) -> pa.Array:
         sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-        data, total = _model(model).decode(lists.flatten().to_numpy(zero_copy_only=False), sizes)
+        ids, ends = lists.flatten().to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(sizes)])
+        # Rows are spelled in parts of about PART_IDS pieces, which bounds the working memory.
+        cuts = np.unique(np.append(np.searchsorted(ends, np.arange(0, ends[-1] + 1, PART_IDS)), len(sizes)))
+        parts = [_model(model).decode(ids[ends[a]:ends[b]], sizes[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
+        data = np.concatenate([np.zeros(0, np.uint8), *(data for data, _ in parts)])
+        total = np.concatenate([np.zeros(0, np.int64), *(total for _, total in parts)])
         ends = np.concatenate([[0], np.cumsum(total)])
         binary = pa.LargeBinaryArray.from_buffers(
             pa.large_binary(), len(lists), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)])
