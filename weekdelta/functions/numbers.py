@@ -29,7 +29,7 @@ def trim_ws(c: Column) -> Column:
     return F.regexp_replace(c, f"^{WS}+|{WS}+$", "")
 
 
-def exact_decimal(number: Column, shift: int = 0) -> Column:
+def exact_decimal(number: Column, shift: int | Column = 0) -> Column:
     """``number`` (text matching NUMBER) times 10**shift, or NULL when not exact.
 
     The decimal point is moved through the exponent, so dividing by 100 is
@@ -43,7 +43,7 @@ def exact_decimal(number: Column, shift: int = 0) -> Column:
     exp_text = F.regexp_extract(number, r"[eE]([+-]?[0-9]+)$", 1)
     given = F.when(exp_text == "", F.lit(0)).otherwise(exp_text.try_cast("int"))
     # No text is long enough for an exponent beyond this to give a value that fits.
-    exp = F.when(given.between(-1_000_000, 1_000_000), given) + F.lit(shift)
+    exp = F.when(given.between(-1_000_000, 1_000_000), given) + (shift if isinstance(shift, Column) else F.lit(shift))
     digits = F.concat(whole, frac)
     trailing_zeros = F.length(digits) - F.length(F.regexp_replace(digits, "0+$", ""))
     is_zero = digits.rlike("^0*$")
@@ -83,6 +83,29 @@ def metric_value(raw: Column, is_percent) -> Column:
     return F.coalesce(F.when(flag, percent_value(raw)), plain_value(raw))
 
 
+# Full-width characters that number texts use, and their ASCII forms.
+_FULL_WIDTH = ("０１２３４５６７８９＋－，．％", "0123456789+-,.%")
+_GROUPED = r"[+▲-]?(?:(?:[0-9]+|[0-9]{1,3}(?:,[0-9]{3})+)\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+
+
+def meant_value(raw: Column, is_percent) -> Column:
+    """The number that a page meant, or NULL.
+
+    Full-width characters count as ASCII, ``▲`` is a minus sign and commas may
+    group the whole part in threes. A percent metric is divided by 100 whether
+    or not ``%`` follows; no other metric may have one.
+    """
+    flag = is_percent if isinstance(is_percent, Column) else F.lit(bool(is_percent))
+    t = trim_ws(F.translate(raw, *_FULL_WIDTH))
+    body = F.when(flag, F.regexp_replace(t, f"{WS}*%$", "")).otherwise(t)
+    number = F.translate(body, "▲,", "-")
+    fast = number.try_cast("decimal(26,10)")
+    value = (F.when(~number.rlike(_PLAIN), exact_decimal(number, F.when(flag, -2).otherwise(0)))
+             .when(flag, (fast * F.lit(0.01).cast("decimal(3,2)")).cast(VALUE_TYPE))
+             .otherwise(fast.cast(VALUE_TYPE)))
+    return F.when(body.rlike(f"^{_GROUPED}$"), value).cast(VALUE_TYPE)
+
+
 def typed_metrics(panel, catalog):
     """The panel with each catalog metric replaced by its exact value.
 

@@ -65,7 +65,7 @@ def resolve_readable(spark: SparkSession, path: str) -> str:
 
 
 def publish(spark: SparkSession, df: DataFrame, path: str, fmt: str, options=None,
-            may_be_empty: bool = False) -> str | None:
+            may_be_empty: bool = False, partition_by: tuple[str, ...] = ()) -> str | None:
     """Write ``df`` as a new version under ``path`` and commit it, if it has rows or ``may_be_empty``.
 
     Returns the committed version folder, or None when nothing was published.
@@ -73,7 +73,7 @@ def publish(spark: SparkSession, df: DataFrame, path: str, fmt: str, options=Non
     fs, _ = _fs(spark, path)
     version = new_version()
     target = f"{path.rstrip('/')}/{version}"
-    df.write.mode("errorifexists").format(fmt).options(**(options or {})).save(target)
+    df.write.mode("errorifexists").format(fmt).options(**(options or {})).partitionBy(*partition_by).save(target)
     if not may_be_empty and spark.read.format(fmt).options(**(options or {})).load(target).isEmpty():
         # Remove only what this run created.
         fs.delete(_child(spark, path, version), True)
