@@ -10,11 +10,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from weekdelta.catalog import TABLE_COLUMNS
+from weekdelta.catalog import EQUITY_CATALOG, TABLE_COLUMNS
 from weekdelta.operators import compare as C
 from weekdelta.operators import dates as D
 from weekdelta.operators import merge as M
 from weekdelta.operators import reshape as R
+from weekdelta.plans import reports
 from weekdelta.plans.reports import build_report
 from weekdelta.sources import report_io as IO
 
@@ -182,3 +183,31 @@ def test_malformed_specs_fail(tables, spec):
 
 def test_reversed_range_is_empty(tables):
     assert D.collect_dates(tables["listings"], "20251220-0110") == []
+
+
+def test_colored_sheet_has_each_color_beside_its_cell(spark, sf001, scratch):
+    out = scratch + "/sheet"
+    rows = [reports.publish_colored_sheet(spark, sf001, out=out).collect() for _ in range(2)][1]
+    headers = rows[0].headers
+    assert len(headers) == 7 + 27 * 4 + 27 * 3 and all(r.headers == headers for r in rows)
+    cells = C.annotate_cells(build_report(*_newest(spark, sf001, 4))).collect()
+    labels = {m.name: m.label for m in EQUITY_CATALOG.metrics}
+    want = Counter()
+    for c in cells:
+        key = f"{labels[c.metric]}_{c.target_date}"
+        place = headers.index(key)
+        colored = headers[place + 1] == f"{key}_color"
+        want[c.code, c.name or "", c.sector or "", place, c.display or "", (c.color or "") if colored else None] += 1
+    found = Counter()
+    for r in rows:
+        for place, key in enumerate(headers[4:-3], 4):
+            if not key.endswith("_color"):
+                colored = headers[place + 1] == f"{key}_color"
+                found[(*r["values"][1:4], place, r["values"][place], r["values"][place + 1] if colored else None)] += 1
+    assert found == want
+    assert [r["values"][1] for r in rows] == sorted(r["values"][1] for r in rows)
+
+
+def _newest(spark, root, n):
+    tables = reports.load(spark, root)
+    return tables, D.newest_dates(tables["listings"], n)

@@ -76,11 +76,11 @@ def annotate_cells(report: DataFrame, catalog: Catalog = EQUITY_CATALOG) -> Data
                         "direction", "color")
 
 
-def highlight_report(report: DataFrame, catalog: Catalog = EQUITY_CATALOG) -> DataFrame:
+def highlight_report(report: DataFrame, catalog: Catalog = EQUITY_CATALOG, displayed: bool = False) -> DataFrame:
     """The report plus ``colors``: ``<key>_color`` for every cell that has an older date.
 
     Existing colours are recomputed from the cells, so applying it twice
-    gives the same result.
+    gives the same result. With ``displayed`` the metric cells hold their display text.
     """
     metric_cells, with_prev = _sorted_cells(catalog)
 
@@ -91,6 +91,9 @@ def highlight_report(report: DataFrame, catalog: Catalog = EQUITY_CATALOG) -> Da
 
     base = report.drop("colors") if "colors" in report.columns else report
     with_older = F.filter(F.transform(CELL, with_prev), lambda x: x["prev_d"].isNotNull())
-    return (base.withColumn(CELL, metric_cells)
-            .withColumn("colors", F.map_from_entries(F.transform(with_older, color_entry)))
-            .drop(CELL))
+    marked = (base.withColumn(CELL, metric_cells)
+              .withColumn("colors", F.map_from_entries(F.transform(with_older, color_entry))))
+    if displayed:
+        marked = marked.withColumn("cells", F.map_from_entries(F.transform(CELL, lambda x: F.struct(
+            x["k"].alias("key"), N.display_text(x["value"], x["raw"]).alias("value")))))
+    return marked.drop(CELL)

@@ -122,15 +122,34 @@ def wide_columns(dates, catalog: Catalog = EQUITY_CATALOG) -> list[str]:
 
 
 def to_wide(report: DataFrame, dates, catalog: Catalog = EQUITY_CATALOG) -> DataFrame:
-    """One column per cells key, headed as in the published report."""
+    """One column per cells key, headed as in the published report.
+
+    A report's cells stand in the order of :func:`cell_keys`, so each is taken by its place.
+    """
     keys = cell_keys(dates, catalog.labels)
-    return report.select(
+    return report.withColumn("_cells", F.map_values("cells")).select(
         F.col(REPORT_DATES).alias(COLUMN_LABELS[REPORT_DATES]),
         *[F.col(k).alias(COLUMN_LABELS[k]) for k in IDENTITY],
-        *[F.element_at("cells", F.lit(k)).alias(k) for k in keys],
+        *[F.get("_cells", F.lit(i)).alias(k) for i, k in enumerate(keys)],
         *URL_COLUMNS)
 
 
+def to_colored_wide(marked: DataFrame, dates, catalog: Catalog = EQUITY_CATALOG) -> DataFrame:
+    """The wide layout of a report with ``colors``: each colour column directly after its cell's column.
+
+    The oldest date has no colours, since nothing came before it.
+    """
+    oldest = min(dates)
+    pairs = []
+    for key in cell_keys(dates, catalog.labels):
+        pairs.append(F.element_at("cells", F.lit(key)).alias(key))
+        if not key.endswith(oldest):
+            pairs.append(F.element_at("colors", F.lit(f"{key}_color")).alias(f"{key}_color"))
+    return marked.select(
+        F.col(REPORT_DATES).alias(COLUMN_LABELS[REPORT_DATES]),
+        *[F.col(k).alias(COLUMN_LABELS[k]) for k in IDENTITY], *pairs, *URL_COLUMNS)
+
+
 def from_wide(wide: DataFrame) -> DataFrame:
     """Back to the map form: labelled key columns by name, every other column a cells key."""
     fixed = {COLUMN_LABELS[REPORT_DATES]: REPORT_DATES,

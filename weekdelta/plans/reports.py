@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekdelta.catalog import (CODE, DATE, EQUITY_CATALOG, IDENTITY, REPORT_DATES, SPINE,
+from weekdelta.catalog import (CODE, COLUMN_LABELS, DATE, EQUITY_CATALOG, IDENTITY, REPORT_DATES, SPINE,
                                URL_COLUMNS, Catalog)
 from weekdelta.functions import numbers as N
 from weekdelta.functions.dates import resolve_spec
@@ -326,6 +326,20 @@ def highlight_report(spark: SparkSession, root: str, spec: str = DEFAULT_SPEC) -
     return C.highlight_report(report_for_spec(spark, root, spec)[0])
 
 
+def publish_colored_sheet(spark: SparkSession, root: str, n: int = 4, out: str | None = None) -> DataFrame:
+    """The sheet of the newest ``n`` dates: display texts, each with its colour beside it, as written."""
+    tables = load(spark, root)
+    dates = D.newest_dates(tables[SPINE], n)
+    marked = C.highlight_report(build_report(tables, dates), displayed=True)
+    version = IO.publish_colored_sheet(spark, marked, out or output_path(spark, root, "colored_sheet"), dates)
+    if version is None:
+        return spark.createDataFrame([], "headers array<string>, values array<string>")
+    sheet = spark.read.options(**IO.CSV_READ).csv(version)
+    return R.sort_report(sheet, [COLUMN_LABELS[k] for k in IDENTITY]).select(
+        F.array(*[F.lit(c) for c in sheet.columns]).alias("headers"),
+        F.array(*[N.as_text(F.col(f"`{c}`")) for c in sheet.columns]).alias("values"))
+
+
 def report_summary(spark: SparkSession, root: str, spec: str = DEFAULT_SPEC) -> DataFrame:
     report, dates = report_for_spec(spark, root, spec)
     d = len(dates)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from weekdelta.catalog import EQUITY_CATALOG, IDENTITY, REPORT_DATES, URL_COLUMNS, Catalog
 from weekdelta.functions.numbers import as_text
-from weekdelta.operators.reshape import from_wide, to_wide
+from weekdelta.operators.reshape import from_wide, to_colored_wide, to_wide
 
 COMMITS = "_commits"
 
@@ -113,6 +113,15 @@ def publish_report_text(spark: SparkSession, report: DataFrame, path: str, dates
     return publish(spark, to_wide(stringify_cells(report), dates, catalog), path, "csv", CSV_WRITE)
 
 
+def publish_colored_sheet(spark: SparkSession, marked: DataFrame, path: str, dates,
+                          catalog: Catalog = EQUITY_CATALOG) -> str | None:
+    """The report with its colours as header-first text, every cell a string, replacing the previous sheet."""
+    if not dates:
+        return None
+    wide = to_colored_wide(marked, dates, catalog)
+    return publish(spark, wide.select(*[as_text(F.col(f"`{c}`")).alias(c) for c in wide.columns]), path, "csv", CSV_WRITE)
+
+
 def read_wide(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     """The published wide report as written: header names, all text, nothing inferred."""
     folder = resolve_readable(spark, path)

@@ -137,7 +137,7 @@ def ingest_weekly_stream(spark: SparkSession, root: str, out: str | None = None,
         week = L.weekly_date(F.col("file_name"))
         relevant = landed.where(week.isNull() | week.isin(touched))
         judged = L.judge_lines(relevant).where(F.col(DATE).isin(touched))
-        loaded = L.winning_rows(L.latest_only(judged, relevant))
+        loaded = L.winning_rows(L.latest_only(judged))
         markers = _partition_markers(spark, touched)
         IO.write_dated(loaded.unionByName(markers), f"{out}/loaded")
         current = spark.read.schema(LOADED_SCHEMA).parquet(f"{out}/loaded").where(F.col(DATE).isin(touched))
