@@ -33,7 +33,7 @@ def test_backoff_distributions_sum_to_one(spark, corpus):
     seen_mass = sum(10 ** v for v in all_logs.values())
     once = round(katz._frequencies(katz._counted(docs, None)).get(1, 0))
     assert seen_mass + unseen * (once + 1) == pytest.approx(1)
-    gains = {r.key % (1 << 64): r.log for r in model.lookups.collect()}
+    gains = {r.key % (1 << 64): r.log for r in model.lookups.collect()} | dict(zip(model.pairs.tolist(), model.gains))
     core = model.core[:20]
     for before, weight in zip(core, model.backoff):
         keys = katz.combine(np.full(len(model.core), before, np.uint64), model.core)
@@ -42,6 +42,18 @@ def test_backoff_distributions_sum_to_one(spark, corpus):
         assert of_core + 10 ** weight * others == pytest.approx(1)
 
 
+def test_scores_do_not_depend_on_what_travels(spark, corpus, monkeypatch):
+    """Looking up nearly all words and pairs by a join gives the scores that tasks find by themselves."""
+    docs = queries.table(spark, corpus, "documents").limit(200)
+    scored = lambda: {r.doc_id: (r.n_known, r.base_score, r.score) for r in katz.language_model_scores(docs).collect()}
+    monkeypatch.setattr(katz, "CORE", 300)
+    alone = scored()
+    monkeypatch.setattr(katz, "COMMON", 300)
+    joined = scored()
+    assert alone.keys() == joined.keys()
+    assert all(joined[i] == pytest.approx(alone[i]) for i in alone)
+
+
 def test_base_scores_by_plain_counts(spark):
     texts = ["A b c", "a B", None, "b  b\tb x", "zz a"]
     docs = spark.createDataFrame(list(enumerate(texts)) + [(1, "a B")], "doc_id long, text string")

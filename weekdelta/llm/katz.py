@@ -6,16 +6,16 @@ that makes the previous word's distribution sum to one. Unseen words share
 the probability that Good-Turing sets aside for them.
 
 The word table holds every word of the corpus. Pairs are counted
-between core words only, which make up at least one in ``CORE`` of all tokens, so there are at
-most ``CORE`` of them. Counts of frequent words (at most ``COMMON``) travel
-with the tasks. All other words and the pairs are looked up by a join, as what a text
+between core words, which make up at least one in ``CORE`` of all tokens, so there are at
+most ``CORE`` of them; after or before any other word the model backs off. Frequent words and pairs (at most
+``COMMON`` of each) travel with the tasks. All others are looked up by a join, as what a text
 gains or loses against the evaluation without them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from weekdelta.llm.text_arrays import Texts, combine, slices, words
 from weekdelta.session import cut_lineage
 
 END = np.uint64(0x5EED0FE0D0000001)
-CORE = 10_000
+CORE = 100_000
 COMMON = 1_000_000
 #: Counts above this are taken as they are.
 DISCOUNTED = 5
@@ -129,7 +129,7 @@ def _discounted(n, factors: list[float]):
 
 @dataclass(frozen=True)
 class KatzModel:
-    """``lookups`` has a row for each word that is not common, and for each pair of core words."""
+    """``lookups`` has a row for each word and each pair of core words that is not common."""
 
     lookups: DataFrame
     common: np.ndarray
@@ -137,6 +137,8 @@ class KatzModel:
     logs: np.ndarray  # log10 model probability of each common word
     core: np.ndarray
     backoff: np.ndarray  # log10 backoff weight after each core word
+    pairs: np.ndarray
+    gains: np.ndarray  # what each common pair adds to the log10 probability that backing off gives
     unseen_base: float
     unseen_log: float
     train_tokens: int
@@ -162,6 +164,7 @@ def train(docs: DataFrame) -> KatzModel:
     core = n * CORE >= total
     lookups = words_.where(F.col("n") * COMMON < total).select("key", "base", "log")
     model = KatzModel(lookups, keys, bases, logs, keys[core], np.zeros(core.sum()),
+                      np.zeros(0, np.uint64), np.zeros(0),
                       float(np.log10(0.5 / (total + 0.5 * (distinct + 1)))),
                       float(np.log10(set_aside / (once + 1))), total)
     return _with_pairs(docs, model, n[core], logs[core])
@@ -185,24 +188,31 @@ def _with_pairs(docs: DataFrame, model: KatzModel, n: np.ndarray, logs: np.ndarr
     weights = docs.sparkSession.createDataFrame(
         list(zip(model.core.view(np.int64).tolist(), backoff.tolist())), "first long, backoff double")
     gains = seen.join(F.broadcast(weights), "first").select(
-        "key", F.lit(None).cast("double").alias("base"), (F.log10("p") - F.col("backoff") - F.col("log")).alias("log"))
-    return KatzModel(**{**model.__dict__, "lookups": cut_lineage(model.lookups.union(gains)), "backoff": backoff})
+        "key", F.lit(None).cast("double").alias("base"), (F.log10("p") - F.col("backoff") - F.col("log")).alias("log"),
+        (F.col("n") * COMMON >= model.train_tokens).alias("common"))
+    common = gains.where("common").select("key", "log").toArrow()
+    keys = common["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return replace(model, lookups=cut_lineage(model.lookups.union(gains.where("not common").drop("common"))),
+                   backoff=backoff, pairs=keys[order], gains=common["log"].to_numpy()[order])
 
 
 def _evaluated(text, model: KatzModel, keys: bool):
     """What a task knows of each text by itself, or else the ``keys`` that it has to look up."""
-    arrays = model.common, model.base, model.logs, model.core, model.backoff
+    arrays = model.common, model.base, model.logs, model.core, model.backoff, model.pairs, model.gains
     unseen_base, unseen_log = model.unseen_base, model.unseen_log
 
     @F.arrow_udf("array<long>" if keys else "n_tokens long, n_known long, base double, log double")
     def evaluate(texts: pa.Array) -> pa.Array:
-        common, base, logs, core, backoff = arrays
+        common, base, logs, core, backoff, common_pairs, gains = arrays
         out = []
         for part in slices(texts):
             hashes, owner = tokens(part)
             at, known = member(common, hashes)
+            second, pair = pairs(hashes, owner, core)
+            pair_at, travels = member(common_pairs, pair)
             if keys:
-                second, pair = pairs(hashes, owner, core)
+                second, pair = second[~travels], pair[~travels]
                 wanted, of = np.concatenate([hashes[~known], pair]), np.concatenate([owner[~known], owner[second]])
                 out.append((wanted[np.argsort(of, kind="stable")].view(np.int64), np.bincount(of, minlength=len(part))))
                 continue
@@ -214,6 +224,7 @@ def _evaluated(text, model: KatzModel, keys: bool):
             log = total(everywhere, own(logs, unseen_log))
             if len(core):
                 log += np.bincount(owner[1:][follows_core], backoff[before[follows_core]], len(part))
+                log += np.bincount(owner[second[travels]], gains[pair_at[travels]], len(part))
             out.append((total(everywhere, None), total(known, None), total(everywhere, own(base, unseen_base)), log))
         if keys:
             ends = np.cumsum(np.concatenate([[0], *(sizes for _, sizes in out)]))
