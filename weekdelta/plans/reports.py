@@ -200,14 +200,20 @@ def pivot_snapshots(spark: SparkSession, root: str, spec: str = DEFAULT_SPEC) ->
 
 
 def align_snapshots(spark: SparkSession, root: str, spec: str = DEFAULT_SPEC) -> DataFrame:
-    """Per-date slices of the panel full-outer-joined on the identity, NULL matching NULL."""
+    """Per-date slices of the panel full-outer-joined on the identity, NULL matching NULL.
+
+    The panel is stored once, by date, so each slice reads only its own rows.
+    """
     resolve_spec(spec)
     tables = load(spark, root)
     dates = D.collect_dates(tables[SPINE], spec)
-    panel = M.merged_panel(tables, spec)
     names = EQUITY_CATALOG.names
     if not dates:
         return pivot_snapshots(spark, root, spec)
+    panel = M.merged_panel(tables, spec)
+    stored = IO.publish(spark, panel.repartitionByRange(DATE, CODE), output_path(spark, root, "slices"), "parquet",
+                        may_be_empty=True, partition_by=(DATE,))
+    panel = spark.read.schema(panel.schema).parquet(stored)
     acc = None
     for i, d in enumerate(sorted(dates, reverse=True)):
         s = (panel.where(F.col(DATE) == d)

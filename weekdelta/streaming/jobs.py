@@ -31,6 +31,7 @@ LOADED_SCHEMA = ("feed string, target_date string, code string, fields map<strin
 LINES_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("landed_at", T.TimestampType()),
     T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType())])
+LANDED_SCHEMA = T.StructType([*LINES_SCHEMA, T.StructField("week", T.StringType())])
 
 
 def _stream_source(spark, path: str) -> str:
@@ -109,9 +110,9 @@ def ingest_weekly_stream(spark: SparkSession, root: str, out: str | None = None,
     """Load deliveries as they land, late and re-sent files included.
 
     Each batch appends its lines to the landed-lines table (one folder per
-    batch, rewritten whole on replay), then recomputes the loaded rows of
-    every (feed, target_date) that the batch's file names touch, from all
-    lines landed so far, and replaces those date partitions. A re-sent file
+    batch, rewritten whole on replay, by the week in the file name), then
+    recomputes the loaded rows of every date that the batch's files touch, from the
+    lines landed so far for these weeks and in history files, and replaces those date partitions. A re-sent file
     that drops a code therefore removes the row, or lets another delivery's
     line win. The bad lines of the batch's deliveries go to its folder in ``quarantine``.
     """
@@ -123,8 +124,14 @@ def ingest_weekly_stream(spark: SparkSession, root: str, out: str | None = None,
     stream = stream.parquet(_stream_source(spark, lines_path))
 
     def handle(batch: DataFrame, batch_id: int):
-        batch.write.mode("overwrite").parquet(f"{out}/landed/batch={batch_id:012d}")
-        landed = L.distinct_lines(spark.read.schema(LINES_SCHEMA).parquet(f"{out}/landed"))
+        batch = batch.withColumn("week", L.weekly_date(F.col("file_name")))
+        batch.write.mode("overwrite").partitionBy("week").parquet(f"{out}/landed/batch={batch_id:012d}")
+        weeks = [r[0] for r in batch.select("week").distinct().collect()]
+        if not weeks:
+            return
+        everything = spark.read.schema(LANDED_SCHEMA).parquet(f"{out}/landed")
+        of_weeks = F.col("week").isin([w for w in weeks if w])
+        landed = L.distinct_lines(everything.where(of_weeks | F.col("week").isNull() if None in weeks else of_weeks))
         files = batch.select("file_name").distinct()
         arrived = batch.select(*L.DELIVERY).distinct()
         L.quarantine(L.judge_lines(landed.join(arrived, L.DELIVERY, "left_semi"))) \
@@ -134,8 +141,7 @@ def ingest_weekly_stream(spark: SparkSession, root: str, out: str | None = None,
                          .select(DATE).distinct().collect())
         if not touched:
             return
-        week = L.weekly_date(F.col("file_name"))
-        relevant = landed.where(week.isNull() | week.isin(touched))
+        relevant = L.distinct_lines(everything.where(F.col("week").isNull() | F.col("week").isin(touched)))
         judged = L.judge_lines(relevant).where(F.col(DATE).isin(touched))
         loaded = L.winning_rows(L.latest_only(judged))
         markers = _partition_markers(spark, touched)
