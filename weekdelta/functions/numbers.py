@@ -54,6 +54,7 @@ def exact_decimal(number: Column, shift: int | Column = 0) -> Column:
 
 # Ordinary decimals that the target type holds exactly: cast without further checks.
 _PLAIN = r"^[+-]?[0-9]{1,16}(?:\.[0-9]{0,10})?$"
+_PLAIN_PERCENT = _PLAIN[:-1] + "%$"
 
 
 def percent_value(raw: Column) -> Column:
@@ -78,9 +79,16 @@ def plain_value(raw: Column) -> Column:
 
 
 def metric_value(raw: Column, is_percent) -> Column:
-    """Numeric value of a metric cell: percent text first (percent metrics), then plain numbers."""
+    """Numeric value of a metric cell: percent text first (percent metrics), then plain numbers.
+
+    Most cells are ordinary numbers or hold no digit at all; they are told first, since one match settles them.
+    """
     flag = is_percent if isinstance(is_percent, Column) else F.lit(bool(is_percent))
-    return F.coalesce(F.when(flag, percent_value(raw)), plain_value(raw))
+    fraction = F.translate(raw, "%", "").try_cast("decimal(26,10)") * F.lit(0.01).cast("decimal(3,2)")
+    return (F.when(raw.rlike(_PLAIN), raw.try_cast(VALUE_TYPE))
+            .when(~raw.rlike("[0-9]"), F.lit(None).cast(VALUE_TYPE))
+            .when(flag & raw.rlike(_PLAIN_PERCENT), fraction.cast(VALUE_TYPE))
+            .otherwise(F.coalesce(F.when(flag, percent_value(raw)), plain_value(raw))))
 
 
 # Full-width characters that number texts use, and their ASCII forms.
