@@ -1,6 +1,7 @@
 """Learned operators: held-out accuracy, normalised probabilities and plain recomputation."""
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -25,33 +26,54 @@ def test_toxicity_of_held_out_documents(spark, larger_corpus):
     assert sum(r.predicted for r in rows if r.toxic == 0) <= 0.02 * len(clean)
 
 
-def test_backoff_distributions_sum_to_one(spark, corpus):
-    docs = queries.table(spark, corpus, "documents").limit(300)
-    model = katz.train(docs)
-    all_logs = dict(zip(model.common.tolist(), model.logs))
-    unseen = 10 ** model.unseen_log
-    seen_mass = sum(10 ** v for v in all_logs.values())
-    once = round(katz._frequencies(katz._counted(docs, None)).get(1, 0))
-    assert seen_mass + unseen * (once + 1) == pytest.approx(1)
-    gains = {r.key % (1 << 64): r.log for r in model.lookups.collect()} | dict(zip(model.pairs.tolist(), model.gains))
-    core = model.core[:20]
-    for before, weight in zip(core, model.backoff):
-        keys = katz.combine(np.full(len(model.core), before, np.uint64), model.core)
-        of_core = sum(10 ** (all_logs[w] + weight + gains.get(k, 0.0)) for w, k in zip(model.core.tolist(), keys.tolist()))
-        others = 1 - sum(10 ** all_logs[w] for w in model.core.tolist())
-        assert of_core + 10 ** weight * others == pytest.approx(1)
-
-
-def test_scores_do_not_depend_on_what_travels(spark, corpus, monkeypatch):
-    """Looking up nearly all words and pairs by a join gives the scores that tasks find by themselves."""
-    docs = queries.table(spark, corpus, "documents").limit(200)
-    scored = lambda: {r.doc_id: (r.n_known, r.base_score, r.score) for r in katz.language_model_scores(docs).collect()}
-    monkeypatch.setattr(katz, "CORE", 300)
-    alone = scored()
-    monkeypatch.setattr(katz, "COMMON", 300)
-    joined = scored()
-    assert alone.keys() == joined.keys()
-    assert all(joined[i] == pytest.approx(alone[i]) for i in alone)
+def plain_katz(training):
+    """log10 probability of a word after another (None: at the start), from plain counts of all words and all pairs."""
+    words, pairs = Counter(w for t in training for w in t), Counter(p for t in training for p in zip(t, t[1:]))
+    frequency = lambda counts: dict(Counter(counts.values()))
+    total, once = sum(words.values()), frequency(words).get(1, 0)
+
+    def discounted(counts):
+        factors = katz.discounts(frequency(counts))
+        return {k: n * (factors[n - 1] if n <= len(factors) else 1) for k, n in counts.items()}
+
+    word_mass, pair_mass, set_aside = discounted(words), discounted(pairs), (once + 1) / (total + 2)
+    everything = sum(word_mass.values())
+    alone = lambda w: word_mass[w] * (1 - set_aside) / everything if w in words else set_aside / (once + 1)
+    after = {}
+    for first, second in pairs:
+        after.setdefault(first, []).append(second)
+    weight, scale = {}, {}
+    for first, seconds in after.items():
+        kept = sum(pair_mass[first, s] for s in seconds) / words[first]
+        scale[first] = 1 if kept < 1 - 1e-9 else 1 - 0.5 / words[first]
+        weight[first] = (1 - kept * scale[first]) / (1 - sum(map(alone, seconds)))
+
+    def probability(first, second):
+        if (first, second) in pairs:
+            return scale[first] * pair_mass[first, second] / words[first]
+        return weight.get(first, 1) * alone(second)
+
+    return words, once, probability
+
+
+def test_scores_by_plain_counts_of_all_pairs(spark, corpus):
+    """Pairs of rare words count as much as others, and every word's followers have probabilities that sum to one."""
+    docs = queries.table(spark, corpus, "documents").limit(300).select("doc_id", "text").collect()
+    docs = spark.createDataFrame(docs + [(10_000_001 + i, "onlypair always") for i in range(9)], "doc_id long, text string")
+    # As in the operator, words end at ASCII spaces only and A-Z alone are folded.
+    split = lambda text: [w.lower() for w in re.findall(rb"[^ \t-\r]+", (text or "").encode())] + ["end"]
+    texts = {r.doc_id: split(r.text) for r in docs.collect()}
+    # Small blocks and shares, so that many of them hold the same words and pairs.
+    for sizes in ((None, None), (5_000, 20_000)):
+        rows = katz.score(docs.withColumn("held_out", F.col("doc_id") % 5 == 0), *sizes).collect()
+        words, once, probability = plain_katz([texts[r.doc_id] for r in rows if not r.held_out])
+        assert len(rows) == len(texts) and any(r.held_out for r in rows)
+        for row in rows:
+            text = texts[row.doc_id]
+            expected = sum(math.log10(probability(a, b)) for a, b in zip([None, *text], text))
+            assert row.score == pytest.approx(expected), row.doc_id
+    for first in [None, b"onlypair", *list(words)[:20]]:
+        assert sum(probability(first, w) for w in words) + (once + 1) * probability(first, "unseen") == pytest.approx(1)
 
 
 def test_base_scores_by_plain_counts(spark):
