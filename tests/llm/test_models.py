@@ -109,6 +109,16 @@ def test_benchmark_passages(spark):
     assert {r.doc_id for r in decontamination.keep_clean(docs, benchmark).collect()} == {3, 4, 5}
 
 
+def test_shortened_benchmark_items_as_whole_documents(spark):
+    item = [f"word{i}" for i in range(40)]
+    texts = [item[:-1], item[:-2], item[3:], item[:20], ["other"] * 34, item[:4]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(9, " ".join(item))], "item_id long, text string")
+    rows = {r.doc_id: (r.position, r.similarity) for r in decontamination.benchmark_passages(docs, benchmark).collect()}
+    assert rows == {0: (0, 35 / 36), 1: (0, 34 / 36), 2: (0, 33 / 36)}
+    assert {r.doc_id for r in decontamination.keep_clean(docs, benchmark).collect()} == {3, 4, 5}
+
+
 def test_kth_largest_in_a_long_skewed_column(spark, monkeypatch):
     monkeypatch.setattr(resampling, "SORTED_ROWS", 10)
     rows = spark.range(5000).select(F.when(F.col("id") % 3 == 0, 1.5).otherwise(F.exp(-F.col("id") / 50.0)).alias("x"))

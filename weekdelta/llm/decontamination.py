@@ -1,7 +1,8 @@
 """Benchmark passages inside documents, found by fingerprints of windows as long as the benchmark's items.
 
 Every window of a document that has an item's number of words is compared
-with the items of that length. SimHash fingerprints are cut into one block
+with the items of that length. A document that is somewhat shorter than an item is
+compared with it as a whole. SimHash fingerprints are cut into one block
 more than bits may differ, so two fingerprints within the radius share a block, and
 an index on (length, block, value) finds them all. The weighted Jaccard
 similarity of the five-word shingles, each as heavy as its number of
@@ -43,8 +44,8 @@ def shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return combine(*(found.hash[at + i] for i in range(SHINGLE))), owner, at - first[owner]
 
 
-def window_fingerprints(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """SimHash of ``size`` shingles from each start."""
+def window_fingerprints(hashes: np.ndarray, starts: np.ndarray, size: int | np.ndarray) -> np.ndarray:
+    """SimHash of ``size`` shingles from each start; every start may have a size of its own."""
     out = np.zeros(len(starts), np.uint64)
     for bit in range(64):
         ones = np.concatenate([[0], np.cumsum((hashes >> np.uint64(bit)) & np.uint64(1), dtype=np.int64)])
@@ -53,7 +54,7 @@ def window_fingerprints(hashes: np.ndarray, starts: np.ndarray, size: int) -> np
 
 
 def blocks(fingerprints: np.ndarray, size: int) -> np.ndarray:
-    """Index keys, one column for each of ``RADIUS + 1`` blocks: window size, block number and the block's bits."""
+    """Index keys, one column for each of ``RADIUS + 1`` blocks: item size, block number and the block's bits."""
     cuts = np.arange(RADIUS + 2) * 64 // (RADIUS + 1)
     columns = []
     for i, (low, high) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())):
@@ -101,14 +102,18 @@ class Benchmark:
         hashes, owner, place, known = hashes[inside], owner[inside], place[inside], known[inside]
         best: dict[tuple[int, int], tuple[float, int]] = {}
         total = np.concatenate([[0], np.cumsum(known)])
+        begins = np.flatnonzero(np.diff(owner, prepend=-1))
+        lengths = np.diff(begins, append=len(owner))
+        known_in_text = total[begins + lengths] - total[begins]
         for size in self.sizes:
             starts = np.arange(len(hashes) - size + 1)
             # At least this share of a window's shingles must be the item's own.
             starts = starts[(total[size:] - total[:len(starts)] >= self.similarity * size)
                             & (owner[size - 1:] == owner[:len(starts)])] if len(starts) else starts
-            if len(starts):
-                for window, item in self._candidates(hashes, starts, size):
-                    similarity = self._similarity(hashes[window:window + size], item)
+            short = (lengths < size) & (known_in_text >= self.similarity * size)
+            for starts, length in ((starts, size), (begins[short], lengths[short])):
+                for window, end, item in self._candidates(hashes, starts, length, size) if len(starts) else ():
+                    similarity = self._similarity(hashes[window:end], item)
                     key = int(owner[window]), item
                     if similarity >= self.similarity and similarity > best.get(key, (0, 0))[0]:
                         best[key] = similarity, int(place[window])
@@ -118,10 +123,12 @@ class Benchmark:
                 {"item_id": self.ids[item], "position": position, "similarity": similarity})
         return out
 
-    def _candidates(self, hashes: np.ndarray, starts: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
-        """Windows and items whose fingerprints differ in at most ``RADIUS`` bits."""
-        lowest, highest = int(starts.min()), int(starts.max()) + size
-        prints = window_fingerprints(hashes[lowest:highest], starts - lowest, size)
+    def _candidates(self, hashes: np.ndarray, starts: np.ndarray, length: int | np.ndarray,
+                    size: int) -> Iterator[tuple[int, int, int]]:
+        """Start and end of windows, and items of ``size`` whose fingerprints differ in at most ``RADIUS`` bits."""
+        ends = starts + length
+        lowest, highest = int(starts.min()), int(ends.max())
+        prints = window_fingerprints(hashes[lowest:highest], starts - lowest, length)
         keys = blocks(prints, size).ravel()
         first = np.searchsorted(self.keys, keys, "left")
         count = np.searchsorted(self.keys, keys, "right") - first
@@ -129,7 +136,7 @@ class Benchmark:
         pairs = np.unique(window * len(self.ids) + self.numbers[ranges(first, count)])
         window, item = pairs // len(self.ids), pairs % len(self.ids)
         close = np.bitwise_count(prints[window] ^ self.prints[item]) <= RADIUS
-        return zip(starts[window[close]].tolist(), item[close].tolist())
+        return zip(starts[window[close]].tolist(), ends[window[close]].tolist(), item[close].tolist())
 
     def _similarity(self, window: np.ndarray, item: int) -> float:
         own, other = Counter(window.tolist()), self.counts[item]
