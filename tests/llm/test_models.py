@@ -134,6 +134,15 @@ def test_resampling_prefers_target_like_texts(spark, larger_corpus):
     assert shares[1] > 0.85 and shares[0] < 0.2
 
 
+def test_sample_is_as_large_as_the_good_part(spark, tmp_path):
+    """Half of the made-up documents are junk."""
+    texts = [(i, f"a plain sentence about day {i} " * 5 if i % 2 else f"buy{i} xx zz cheap qq " * 5) for i in range(200)]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = [r.doc_id for r in queries.resampled_documents(spark, str(tmp_path)).where("kept").collect()]
+    assert len(kept) == 100 and sum(i % 2 for i in kept) > 95
+
+
 URLS = [None, "", "no-scheme", "http://A.Net/x?y", "http://net", "http://b.example.NET/en/1#t", "https://example.com/de/",
         "https://myexample.com/de/", "http://x.org/fr/a?b=/", "http://x.org/fr", "http://h?q=/p", "ftp://u/a://b/c"]
 

@@ -68,9 +68,12 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's likeness to texts labelled as good, and whether the weighted sample keeps it."""
-    docs = table(spark, root, "documents")
-    return resampling.resample(docs, resampling.good_texts(docs, table(spark, root, "labels")))
+    """Every document's likeness to texts labelled as good, and whether the weighted sample keeps it.
+
+    The sample is as large a part of the documents as the labels call good.
+    """
+    docs, labels = table(spark, root, "documents"), table(spark, root, "labels")
+    return resampling.resample(docs, resampling.good_texts(docs, labels), resampling.good_share(labels))
 
 
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:

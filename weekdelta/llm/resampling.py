@@ -92,7 +92,7 @@ def kth_largest(rows: DataFrame, column: str, k: int) -> float | None:
     return rows.where(inside).orderBy(value.desc()).limit(k).agg(F.min(column)).first()[0]
 
 
-def resample(docs: DataFrame, target: DataFrame, share: float = 0.85, seed: int = 11) -> DataFrame:
+def resample(docs: DataFrame, target: DataFrame, share: float, seed: int = 11) -> DataFrame:
     """``doc_id``, log-ratio, noisy key and whether the row is in the sample of that ``share`` of all rows.
 
     ``target`` is a table with a ``text`` column. Noise depends on the id and text, so a rerun draws
@@ -106,6 +106,12 @@ def resample(docs: DataFrame, target: DataFrame, share: float = 0.85, seed: int
     return keys.withColumn("kept", F.col("key") >= F.lit(least) if least is not None else F.lit(False))
 
 
+def good_share(labels: DataFrame) -> float:
+    """The part of all labels that says good, as an estimate for the whole corpus; 1 without any label."""
+    share = labels.agg(F.avg((F.col("quality") == 1).cast("int"))).first()[0]
+    return 1.0 if share is None else share
+
+
 def good_texts(docs: DataFrame, labels: DataFrame, size: int = 20_000) -> DataFrame:
     """About ``size`` texts that are labelled as good, to serve as a target.
 
