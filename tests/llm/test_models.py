@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from weekdelta.llm import decontamination, katz, queries, resampling, url_filter
+from weekdelta.llm import decontamination, katz, language, queries, resampling, url_filter
 
 
 def test_languages_of_held_out_documents(spark, corpus):
@@ -17,6 +17,12 @@ def test_languages_of_held_out_documents(spark, corpus):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_documents_without_any_known_language_are_kept(spark):
+    rows = [(1, "a clean text", None), (2, "7 8 9", None), (3, None, None), (4, "чистый текст", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in language.keep_identified(docs).collect()} == {1, 4}
+
+
 def test_toxicity_of_held_out_documents(spark, larger_corpus):
     rows = queries.toxicity_scores(spark, larger_corpus).join(
         queries.table(spark, larger_corpus, "labels"), "doc_id").where("held_out").collect()

@@ -108,7 +108,7 @@ def predict(text: Column, model: LanguageModel) -> Column:
         return pa.StructArray.from_arrays([pa.array(names[top], pa.string()), pa.array(score)], ["lang", "score"])
 
     nothing = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
-    return F.when(F.coalesce(text, F.lit("")).rlike(r"\p{L}"), best(text)).otherwise(nothing)
+    return F.when(_has_letter(text), best(text)).otherwise(nothing)
 
 
 def languages(docs: DataFrame) -> DataFrame:
@@ -122,7 +122,17 @@ def languages(docs: DataFrame) -> DataFrame:
         "doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score")
 
 
+def _has_letter(text: Column) -> Column:
+    return F.coalesce(text, F.lit("")).rlike(r"\p{L}")
+
+
 def keep_identified(docs: DataFrame, min_score: float = 0.4) -> DataFrame:
-    """The rows of ``docs`` in a language that the model tells with some certainty, with their own columns."""
-    guess = predict(F.col("text"), train(docs))
+    """The rows of ``docs`` in a language that the model tells with some certainty, with their own columns.
+
+    If no row names its language, there is nothing to tell by, and all rows that hold a letter are kept.
+    """
+    model = train(docs)
+    if not model.languages:
+        return docs.where(_has_letter(F.col("text")))
+    guess = predict(F.col("text"), model)
     return docs.where((guess["lang"] != UNKNOWN) & (guess["score"] >= min_score))
