@@ -14,7 +14,8 @@ from weekdelta.operators import dates as D
 from weekdelta.operators import history as H
 from weekdelta.operators import merge as M
 from weekdelta.operators import reshape as R
-from weekdelta.plans import ingest, reports
+from weekdelta.plans import checks, ingest, reports
+from weekdelta.sources import loading
 from weekdelta.sources import report_io as IO
 from weekdelta.streaming import jobs as S
 
@@ -77,12 +78,12 @@ def test_a_resent_file_without_rows_empties_its_week(spark, scratch):
     first = (name, "2025-01-07", ["code,name", "1001,Alpha", "1002"])
     deliver(spark, scratch, [first, short])
     assert ingest.ingest_weekly_files(spark, scratch, out).count() == 1
-    read = lambda table: spark.read.parquet(IO.committed_version(spark, f"{out}/{table}"))
-    assert Counter(r.reason for r in read("quarantine").collect()) == {"field_count": 2}
+    assert Counter(r.reason for r in loading.quarantined(spark, out).collect()) == {"field_count": 2}
     deliver(spark, scratch, [first, (name, "2025-01-09", ["code,name"])])
     assert ingest.ingest_weekly_files(spark, scratch, out).count() == 0
-    assert read("listings").count() == read("quarantine").count() == 0
-    assert set(read("listings").columns) == set(TABLE_COLUMNS["listings"])
+    listings = loading.loaded_table(spark, out, "listings")
+    assert listings.count() == loading.quarantined(spark, out).count() == 0
+    assert set(listings.columns) == set(TABLE_COLUMNS["listings"])
 
 
 def test_signals_after_a_late_date(spark, sf001, scratch):
@@ -95,3 +96,46 @@ def test_signals_after_a_late_date(spark, sf001, scratch):
     spine.where(F.col("target_date") == dates[3]).coalesce(1).write.mode("append").parquet(landing)
     expected = H.history_signals(M.merged_panel({**tables, "listings": spine}), dates)
     assert Counter(run().collect()) == Counter(expected.collect())
+
+
+def snapshots(spark, folder, listings, **feeds):
+    """Writes the four tables; a row gives the first columns, the rest are NULL."""
+    for table, columns in TABLE_COLUMNS.items():
+        rows = listings if table == "listings" else feeds.get(table, [])
+        spark.createDataFrame([(*r, *[None] * (len(columns) - len(r))) for r in rows], ", ".join(f"{c} string" for c in columns)) \
+            .write.mode("overwrite").parquet(f"{folder}/{table}.parquet")
+
+
+@pytest.mark.parametrize("job", [reports.typed_panel, checks.history_cells])
+def test_dates_that_left_the_input_leave_the_stored_table(spark, scratch, job):
+    snapshots(spark, scratch, [("20250106", "1001", "A"), ("20250113", "1001", "A")])
+    assert {r.target_date for r in job(spark, scratch, out=scratch + "/out").collect()} == {"20250106", "20250113"}
+    snapshots(spark, scratch, [("20250113", "1001", "A")])
+    assert {r.target_date for r in job(spark, scratch, out=scratch + "/out").collect()} == {"20250113"}
+    if job is reports.typed_panel:  # A range leaves other dates alone.
+        snapshots(spark, scratch, [("20250120", "1001", "A")])
+        assert job(spark, scratch, "20250120", out=scratch + "/out").count() == 1
+        snapshots(spark, scratch, [])
+        assert job(spark, scratch, "20250113", out=scratch + "/out").count() == 0
+        assert [r.target_date for r in spark.read.parquet(scratch + "/out").where("code is not null").collect()] == [20250120]
+
+
+def test_line_breaks_stay_in_their_cell(spark, scratch):
+    # Made-up names.
+    names = ["two\nlines", "carriage\rreturn", "both\r\nof them"]
+    snapshots(spark, scratch, [("20251006", str(i), name) for i, name in enumerate(names)])
+    for job in (reports.publish_report_text, reports.read_report):
+        assert [r.name for r in job(spark, scratch).collect()] == names
+    assert Counter(r.name for r in reports.annotate_report(spark, scratch).collect()) == dict.fromkeys(names, 27)
+    assert [r["values"][2] for r in reports.publish_colored_sheet(spark, scratch).collect()] == names
+
+
+def test_rows_without_a_text_stand_after_the_others(spark, scratch):
+    prices = [None, "2", "1"]
+    snapshots(spark, scratch, [("20251006", "1", "A")], valuations=[("20251006", "1", "S", p, "7") for p in prices])
+    found = reports.full_history_report(spark, scratch).collect()
+    assert len(found) == 3 and {r.cells["予想PER_20251006"] for r in found} == {"7"}
+    panel = M.merged_panel(reports.load(spark, scratch))
+    rows = R.pivot_snapshots(panel.unionByName(panel.where("price = '2'").withColumn("target_date", F.lit("20251013"))),
+                             ["20251006", "20251013"], stacked=True).collect()
+    assert {(r.cells["price_20251006"], r.cells["price_20251013"]) for r in rows} == {("1", "2"), ("2", None), (None, None)}

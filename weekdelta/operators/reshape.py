@@ -50,9 +50,11 @@ def pivot_snapshots(panel: DataFrame, dates, catalog: Catalog = EQUITY_CATALOG,
         return panel.sparkSession.createDataFrame(
             [], ", ".join(f"{k} string" for k in keys) + ", cells map<string,string>")
     vals = F.array(*[F.col(m).cast("string") for m in names])
+    # Rows stand in the order of their texts, NULL after all text.
+    rows = F.array_sort(F.collect_list(F.transform(vals, lambda x: F.struct(x.isNull().alias("none"), x.alias("text")))))
     per_date = (panel.where(F.col(DATE).isin(dates))
                 .repartition(CODE)
-                .groupBy(*keys, DATE).agg(F.array_sort(F.collect_list(vals)).alias("rows")))
+                .groupBy(*keys, DATE).agg(F.transform(rows, lambda r: r["text"]).alias("rows")))
     per_id = per_date.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct(F.col(DATE).alias("d"), F.col("rows")))).alias("entries"))
 

@@ -89,6 +89,5 @@ def history_cells(spark: SparkSession, root: str, out: str | None = None) -> Dat
     dates = D.collect_dates(tables[SPINE])
     cells = H.history_cells(M.merged_panel(tables), dates)
     out = out or output_path(spark, root, "history_cells")
-    IO.write_dated(cells, out)
-    return spark.read.schema(cells.schema).parquet(out).select(*cells.columns)
+    return IO.replace_dates(spark, cells, out, dates)
 

@@ -157,18 +157,14 @@ def format_numbers(spark: SparkSession, root: str, spec: str = DEFAULT_SPEC) ->
 def typed_panel(spark: SparkSession, root: str, spec: str | None = None, out: str | None = None) -> DataFrame:
     """The panel with every metric as an exact number, stored as a date-partitioned table.
 
-    Rerunning replaces only the dates of the range.
+    Rerunning replaces only the dates of the range; those that no longer have rows become empty.
     """
-    if spec is not None:
-        resolve_spec(spec)
-    panel = M.merged_panel(load(spark, root), spec)
-    typed = N.typed_metrics(panel, EQUITY_CATALOG)
+    bounds = resolve_spec(spec) if spec is not None else ()
+    tables = load(spark, root)
+    typed = N.typed_metrics(M.merged_panel(tables, spec), EQUITY_CATALOG)
     out = out or output_path(spark, root, "typed_panel")
-    IO.write_dated(typed, out)
-    stored = spark.read.schema(typed.schema).parquet(out)
-    if spec is not None:
-        stored = D.filter_date_range(stored, spec)
-    return stored.select(*typed.columns)
+    stored = IO.replace_dates(spark, typed, out, D.collect_dates(tables[SPINE], spec), *bounds)
+    return stored if spec is None else D.filter_date_range(stored, spec)
 
 
 def security_history(spark: SparkSession, root: str, code: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekdelta.catalog import EQUITY_CATALOG, IDENTITY, REPORT_DATES, URL_COLUMNS, Catalog
+from weekdelta.catalog import CODE, DATE, EQUITY_CATALOG, IDENTITY, REPORT_DATES, URL_COLUMNS, Catalog
 from weekdelta.functions.numbers import as_text
 from weekdelta.operators.reshape import from_wide, to_colored_wide, to_wide
 
@@ -28,7 +28,8 @@ COMMITS = "_commits"
 CSV_WRITE = {"header": "true", "emptyValue": "", "nullValue": "", "escape": '"',
              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
              "encoding": "UTF-8"}
-CSV_READ = {"header": "true", "inferSchema": "false", "escape": '"',
+# Line breaks inside a text stay in its cell.
+CSV_READ = {"header": "true", "inferSchema": "false", "escape": '"', "multiLine": "true",
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
             "encoding": "UTF-8"}
 
@@ -140,7 +141,20 @@ def read_report(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     return from_wide(read_wide(spark, path, fmt))
 
 
-def write_dated(df: DataFrame, path: str, date_col: str = "target_date", fmt: str = "parquet") -> None:
-    """Write a table partitioned by date, replacing only the dates present in ``df``."""
+def write_dated(df: DataFrame, path: str) -> None:
+    """Write a table partitioned by date, replacing only the dates present in ``df``.
+
+    A row without a code stands for a date that has become empty. Readers leave such rows out.
+    """
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(date_col).format(fmt).save(path))
+       .partitionBy(DATE).parquet(path))
+
+
+def replace_dates(spark: SparkSession, df: DataFrame, path: str, dates, start: str = "", end: str = "9") -> DataFrame:
+    """Make ``df``, which has rows on ``dates``, the stored rows from ``start`` to ``end``; returns the stored table."""
+    fs, root = _fs(spark, path)
+    held = [f.getPath().getName().removeprefix(f"{DATE}=") for f in fs.listStatus(root)] if fs.exists(root) else []
+    emptied = sorted({d for d in held if d.isdigit() and start <= d <= end} - set(dates))
+    markers = spark.createDataFrame([(d,) for d in emptied], f"{DATE} string")
+    write_dated(df.unionByName(markers, allowMissingColumns=True) if emptied else df, path)
+    return spark.read.schema(df.schema).parquet(path).where(F.col(CODE).isNotNull()).select(*df.columns)
