@@ -14,12 +14,13 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekdelta.catalog import CODE, DATE, EQUITY_CATALOG, IDENTITY, REPORT_DATES, URL_COLUMNS, Catalog
+from weekdelta.catalog import (CODE, COLUMN_LABELS, DATE, EQUITY_CATALOG, IDENTITY, REPORT_DATES, URL_COLUMNS,
+                               Catalog)
 from weekdelta.functions.numbers import as_text
-from weekdelta.operators.reshape import from_wide, to_colored_wide, to_wide
+from weekdelta.operators.reshape import HEADER, from_wide, to_colored_wide, to_wide
 
 COMMITS = "_commits"
 
@@ -57,6 +58,16 @@ def committed_version(spark: SparkSession, path: str) -> str | None:
     return f"{path.rstrip('/')}/{names[-1]}" if names else None
 
 
+def read_versions(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All finished versions under ``path`` together, for tables that each run adds to."""
+    fs, _ = _fs(spark, path)
+    commits = _child(spark, path, COMMITS)
+    names = sorted(s.getPath().getName() for s in fs.listStatus(commits)) if fs.exists(commits) else []
+    if not names:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{path.rstrip('/')}/{name}" for name in names])
+
+
 def resolve_readable(spark: SparkSession, path: str) -> str:
     """The folder to read: the committed version, or ``path`` itself for plain folders."""
     fs, root = _fs(spark, path)
@@ -141,6 +152,37 @@ def read_report(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     return from_wide(read_wide(spark, path, fmt))
 
 
+def read_report_cells(spark: SparkSession, folder: str, catalog: Catalog = EQUITY_CATALOG) -> DataFrame:
+    """Every metric cell of many text reports, whatever dates each of them covers.
+
+    Reports lie in ``folder/published_on=<date>``. All files are read together by
+    position; the header rows among them tell what the positions of their report mean.
+    """
+    mark = COLUMN_LABELS[REPORT_DATES]
+    headers = spark.read.text(folder).where(F.col("value").startswith(mark + ","))
+    width = headers.agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
+    places = [f"c{i}" for i in range(width)]
+    rows = (spark.read.options(**{**CSV_READ, "header": "false"})
+            .schema(", ".join(f"{c} string" for c in (*places, "published_on"))).csv(folder)
+            .select("published_on", F.array(*places).alias("texts")))
+    is_header = F.col("texts")[0] == mark
+    names = rows.where(is_header).select("published_on", F.transform("texts", as_text).alias("names")).distinct()
+    metrics = F.create_map(*[F.lit(x) for m in catalog.metrics for x in (m.label, m.name)])
+
+    def cell(name: Column, i: Column) -> Column:
+        return F.struct(F.element_at(metrics, F.regexp_extract(name, HEADER, 1)).alias("metric"),
+                        F.regexp_extract(name, HEADER, 2).alias(DATE), F.get("texts", i).alias("raw"))
+
+    def text(label: str) -> Column:
+        found = F.get("texts", (F.array_position("names", label) - 1).cast("int"))
+        return F.when(found != "", found)
+
+    return (rows.where(~is_header).join(names, "published_on")
+            .select("published_on", *[text(COLUMN_LABELS[k]).alias(k) for k in IDENTITY],
+                    F.inline(F.transform("names", cell)))
+            .where("metric is not null"))
+
+
 def write_dated(df: DataFrame, path: str) -> None:
     """Write a table partitioned by date, replacing only the dates present in ``df``.
 
