@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from weekdelta.llm import (decontamination, fertility, katz, language, near_duplicates, pieces, resampling,
-                           token_counts as counts, toxicity, url_filter)
+                           token_counts as counts, toxicity, url_filter, whitening)
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 PIECES = "piece_bpe_32k.model"
@@ -79,3 +79,8 @@ def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark items found in documents, with place and similarity."""
     return decontamination.benchmark_passages(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the eight strongest components, scaled to variance 1."""
+    return whitening.whitened(table(spark, root, "embeddings"))
