@@ -10,7 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weekdelta.llm import (decontamination, fertility, katz, language, near_duplicates, pieces, resampling,
+from weekdelta.llm import (decontamination, fertility, katz, language, near_duplicates, pieces, repeats, resampling,
                            token_counts as counts, toxicity, url_filter, whitening)
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -84,3 +84,8 @@ def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Every embedding along the eight strongest components, scaled to variance 1."""
     return whitening.whitened(table(spark, root, "embeddings"))
+
+
+def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes or more that also start elsewhere."""
+    return repeats.repeated_passages(table(spark, root, "documents")).drop("begins", "ends")
