@@ -11,6 +11,7 @@ the places where neighbouring suffixes share 0, 1, 2, ... bytes and stops at
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,12 +21,13 @@ from pyspark.sql import functions as F
 
 from weekdelta.llm.anchors import GRAM, PLACE_BITS, anchors
 from weekdelta.llm.text_arrays import Texts, span_hashes
+from weekdelta.session import checkpoint_root
 
 LENGTH = 400
 #: Bytes that a task compares at once.
-BLOCK = 2 << 20
+BLOCK = 1 << 20
 #: An anchor with more different surroundings than this has its windows compared by hashes, spread over all tasks.
-CROWD = 2048
+CROWD = 1024
 TEXT = ["key", "n_bytes"]
 PLACE = ["hash", "lead", "context"]
 
@@ -38,15 +40,23 @@ def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
     keys = np.zeros(n, np.uint64)
     for i in range(8):
         keys = (keys << np.uint64(8)) | np.roll(data, -i)
-    done = 8
+    order, done, bits = np.argsort(keys), 8, np.uint64(max(n - 1, 1).bit_length())
+    ordered = keys[order]
     while True:
-        order = np.argsort(keys)
-        ordered = keys[order]
-        rank = np.empty(n, np.uint64)
-        rank[order] = np.cumsum(np.concatenate([[False], ordered[1:] != ordered[:-1]]), dtype=np.uint64)
-        if done >= depth or int(rank[order[-1]]) == n - 1:
+        ranks = np.cumsum(np.concatenate([[False], ordered[1:] != ordered[:-1]]), dtype=np.uint64)
+        if done >= depth or int(ranks[-1]) == n - 1:
             return order
-        keys = (rank << np.uint64(32)) | np.roll(rank, -done)
+        rank = np.empty(n, np.uint64)
+        rank[order] = ranks
+        keys = (rank << bits) | np.roll(rank, -done)
+        if bits <= 21:
+            # Two ranks and the position fit into one number, and sorting numbers is faster than sorting positions.
+            ordered = np.sort((keys << bits) | np.arange(n, dtype=np.uint64))
+            order = (ordered & np.uint64((1 << int(bits)) - 1)).astype(np.int64)
+            ordered >>= bits
+        else:
+            order = np.argsort(keys)
+            ordered = keys[order]
         done *= 2
 
 
@@ -73,22 +83,21 @@ def classes(data: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
     for _ in range(length - 1):
         if not len(new):
             break
-        # Parts of every interval that the new boundaries (ascending) split.
+        # Parts of every interval that the new boundaries (ascending) split: one from its begin, one from each boundary.
         split = owner[new]
         opens = np.concatenate([[True], split[1:] != split[:-1]])
         parents = split[opens]
-        heads = np.flatnonzero(opens)
-        starts = np.insert(new, heads, begin[parents])
-        ids = np.insert(split, heads, parents)
-        ends = np.empty_like(starts)
-        ends[:-1] = starts[1:]
-        last = np.concatenate([ids[1:] != ids[:-1], [True]])
-        ends[last] = end[ids[last]]
+        heads = np.flatnonzero(opens) + np.arange(len(parents))
+        starts = np.empty(len(new) + len(parents), np.int64)
+        starts[np.arange(len(new)) + np.cumsum(opens)] = new
+        starts[heads] = begin[parents]
+        counts = np.diff(heads, append=len(starts))
+        ids = np.repeat(parents, counts)
+        ends = np.append(starts[1:], 0)
+        ends[heads + counts - 1] = end[parents]
         sizes = ends - starts
         # The largest part keeps the number of the interval.
-        group = np.cumsum(np.concatenate([[True], ids[1:] != ids[:-1]])) - 1
-        by_size = np.lexsort((sizes, group))
-        largest = by_size[np.concatenate([np.flatnonzero(np.diff(group[by_size])), [len(group) - 1]])]
+        largest = np.maximum.reduceat((sizes << 32) + np.arange(len(starts)), heads) & ((1 << 32) - 1)
         begin[ids[largest]], end[ids[largest]] = starts[largest], ends[largest]
         small = np.ones(len(starts), bool)
         small[largest] = False
@@ -97,13 +106,13 @@ def classes(data: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
         used += len(starts)
         begin[numbers], end[numbers] = starts, ends
         rows = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-        owner[rows] = np.repeat(numbers, sizes)
+        owner[rows] = np.repeat(numbers.astype(np.int32), sizes)
         at = target[rows]
         at = np.concatenate([at, at + 1])
         at = at[~told[at]]
-        new = at[owner[source[at]] != owner[source[at - 1]]]
+        new = np.sort(at[owner[source[at]] != owner[source[at - 1]]])
+        new = new[np.diff(new, prepend=-1) > 0]
         told[new] = True
-        new = np.unique(new)
     return np.cumsum(told[:n]) - 1
 
 
@@ -230,13 +239,16 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     found = texts.mapInArrow(_find_anchors(length), ", ".join(
         f"{c} long" for c in (*TEXT, "begin", "size", "lead", "hash", "context")))
-    found = found.repartition(*PLACE)
+    folder = f"{checkpoint_root(docs.sparkSession)}/weekdelta/anchors/{uuid.uuid4().hex}"
+    found.write.parquet(folder)
+    found = docs.sparkSession.read.parquet(folder)
     contexts = found.groupBy(*PLACE).agg(
         F.count(F.lit(1)).alias("places"), F.min(F.struct(*TEXT, "begin", "size")).alias("sample"))
     around = contexts.groupBy("hash").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     wanted = contexts.join(around, "hash").groupBy("sample.key", "sample.n_bytes").agg(
         F.collect_list(F.struct(*PLACE, "kinds", "sample.begin", "sample.size")).alias("parts"))
-    parts = texts.join(wanted, TEXT).select("bytes", F.explode("parts").alias("p")).select(
+    # All columns of the texts are used in both joins with them, so Spark exchanges the texts once for both.
+    parts = texts.where("copies > 0").join(wanted, TEXT).select("bytes", F.explode("parts").alias("p")).select(
         *[f"p.{c}" for c in PLACE], "p.kinds", F.substring("bytes", F.col("p.begin").cast("int") + 1, F.col("p.size").cast("int")).alias("bytes"))
 
     runs = ", ".join(f"{c} long" for c in (*PLACE, "first", "last"))
