@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekdelta.llm.anchors import GRAM, PLACE_BITS, anchors
@@ -27,7 +27,8 @@ LENGTH = 400
 #: Bytes that a task compares at once.
 BLOCK = 1 << 20
 #: An anchor with more different surroundings than this has its windows compared by hashes, spread over all tasks.
-CROWD = 1024
+#: So many of them make a block of 4 to 6 MB, for which a task needs about half a GB.
+CROWD = 8192
 TEXT = ["key", "n_bytes"]
 PLACE = ["hash", "lead", "context"]
 
@@ -256,8 +257,9 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         _compare(length), runs)
     windows = parts.where(F.col("kinds") > CROWD).drop("kinds").mapInArrow(
         _window_hashes(length), ", ".join(f"{c} long" for c in (*PLACE, "first", "window")))
-    again = windows.groupBy("hash", "window").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    crowded = windows.join(again, ["hash", "window"]).select(*PLACE, "first", (F.col("first") + 1).alias("last"))
+    same = Window.partitionBy("hash", "window")
+    crowded = windows.withColumn("n", F.count(F.lit(1)).over(same)).where("n > 1").select(
+        *PLACE, "first", (F.col("first") + 1).alias("last"))
     everywhere = contexts.where("places > 1").select(
         *PLACE, F.lit(0).cast("long").alias("first"), (F.col("sample.size") - length + 1).alias("last"))
 
