@@ -272,4 +272,5 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                           .otherwise(F.coalesce(f"spans.{c}", F.array().cast("array<long>"))).alias(f"{c}s") for c in ("begin", "end")])
     digests = removed.mapInArrow(_digests, "key long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
                                            "begins array<long>, ends array<long>")
-    return rows.drop("text").join(digests, TEXT).drop("key")
+    return rows.drop("text").join(digests, TEXT).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "begins", "ends")
