@@ -7,7 +7,8 @@ more than bits may differ, so two fingerprints within the radius share a block,
 an index on (length, block, value) finds them all. The weighted Jaccard
 similarity of the five-word shingles, each as heavy as its number of
 occurrences, then decides. A window with too few of the benchmark's shingles
-to reach the required similarity is not fingerprinted.
+to reach the required similarity is not fingerprinted. Items of fewer than
+five words have no shingles; they are found where their words stand in the same order.
 
 The benchmark is read in blocks of bounded size; the documents are scanned
 once for each block, without a shuffle.
@@ -29,6 +30,7 @@ from weekdelta.llm.text_arrays import Texts, combine, slices, words
 SHINGLE = 5
 RADIUS = 16
 ITEMS_PER_BLOCK = 5000
+WORD_BREAK = r"[ \t-\r]+"
 MATCH = "array<struct<item_id: long, position: long, similarity: double>>"
 
 
@@ -64,14 +66,13 @@ def blocks(fingerprints: np.ndarray, size: int) -> np.ndarray:
 
 
 class Benchmark:
-    """One block of items, indexed by length and fingerprint blocks.
-
-    Items of fewer than five words cannot be told from ordinary phrases and match nothing.
-    """
+    """One block of items, indexed by length and fingerprint blocks; items of fewer than five words by their hash."""
 
     def __init__(self, items: list[tuple[int, str]], similarity: float):
         self.similarity = similarity
         self.ids, self.counts, prints, keys, numbers = [], [], [], [], []
+        #: By number of words: the items of each hash.
+        self.phrases: dict[int, dict[int, list[int]]] = {}
         for item_id, text in items:
             for part in slices(pa.array([text], pa.string()), 1 << 40):
                 hashes, _, _ = shingles(part)
@@ -82,6 +83,9 @@ class Benchmark:
                     prints.append(own)
                     self.ids.append(item_id)
                     self.counts.append(Counter(hashes.tolist()))
+                elif len(found := words(part, lower=True).hash):
+                    phrase = int(combine(*found[:, None])[0])
+                    self.phrases.setdefault(len(found), {}).setdefault(phrase, []).append(item_id)
         self.sizes = sorted({c.total() for c in self.counts})
         self.known = np.array(sorted({h for c in self.counts for h in c}), np.uint64)
         self.seen = np.zeros(1 << 20, bool)
@@ -121,8 +125,26 @@ class Benchmark:
         for (text, item), (similarity, position) in sorted(best.items()):
             out.setdefault(text, []).append(
                 {"item_id": self.ids[item], "position": position, "similarity": similarity})
+        for text, item_id, position in self._phrases_in(texts) if self.phrases else ():
+            out.setdefault(text, []).append({"item_id": item_id, "position": position, "similarity": 1.0})
         return out
 
+    def _phrases_in(self, texts: Texts) -> Iterator[tuple[int, int, int]]:
+        """Text, item and first place of every item of fewer than five words."""
+        found = words(texts, lower=True)
+        first = np.searchsorted(found.text, np.arange(len(texts)))
+        for size, items in self.phrases.items():
+            at = np.flatnonzero(found.text[size - 1:] == found.text[:max(len(found.text) - size + 1, 0)])
+            if not len(at):
+                continue
+            hashes = combine(*(found.hash[at + i] for i in range(size)))
+            known = np.isin(hashes, np.array(list(items), np.uint64))
+            at, hashes = at[known], hashes[known]
+            _, earliest = np.unique(np.stack([found.text[at].astype(np.uint64), hashes]), axis=1, return_index=True)
+            for place, phrase in zip(at[earliest].tolist(), hashes[earliest].tolist()):
+                text = int(found.text[place])
+                yield from ((text, item_id, int(place - first[text])) for item_id in items[phrase])
+
     def _candidates(self, hashes: np.ndarray, starts: np.ndarray, length: int | np.ndarray,
                     size: int) -> Iterator[tuple[int, int, int]]:
         """Start and end of windows, and items of ``size`` whose fingerprints differ in at most ``RADIUS`` bits."""
@@ -175,7 +197,8 @@ def passages(text: Column, items: list[tuple[int, str]], similarity: float) -> C
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
     """One row for every document row and benchmark item that it holds: the best place and its similarity.
 
-    Documents without such a passage have no row. NULL texts hold none. Items that repeat are all reported.
+    Documents without such a passage have no row. NULL texts hold none. Items that repeat are all reported. Of equally
+    similar places the first one counts.
     """
     found = docs.select("doc_id", F.lit(None).cast(MATCH).alias("m")).limit(0)
     for items in _item_blocks(benchmark):
@@ -184,7 +207,14 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float
 
 
 def keep_clean(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark passage, with their own columns."""
-    for items in _item_blocks(benchmark):
-        docs = docs.where(F.size(passages(F.col("text"), items, similarity)) == 0)
+    """The rows of ``docs`` that hold no benchmark passage, with their own columns.
+
+    An item of fewer than five words is an ordinary phrase inside a longer text. It rejects only documents that are
+    themselves shorter than five words.
+    """
+    is_phrase = F.size(F.split(F.trim(F.regexp_replace("text", WORD_BREAK, " ")), " ")) < SHINGLE
+    for phrases in (False, True):
+        for items in _item_blocks(benchmark.where(is_phrase if phrases else ~is_phrase)):
+            holds = F.size(passages(F.col("text"), items, similarity)) > 0
+            docs = docs.where(~F.coalesce(holds & is_phrase if phrases else holds, F.lit(False)))
     return docs
