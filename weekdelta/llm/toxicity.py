@@ -11,6 +11,7 @@ positive-unlabelled learning).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from weekdelta.llm.sampling import fold, sample
 from weekdelta.llm.text_arrays import LOWER, Texts, combine, slices, span_hashes, words
+from weekdelta.session import cut_lineage
 
 BUCKETS = 1 << 18
 STEMS = (5, 7)
@@ -55,32 +57,25 @@ def features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return pairs % BUCKETS, pairs // BUCKETS
 
 
-def fit(toxic: list[Texts], unlabelled: list[Texts], prior: float, steps: int = 300, rate: float = 0.05,
-        decay: float = 2e-4, min_excess: float = 4.0) -> ToxicityModel:
-    """Logistic regression under the non-negative positive-unlabelled risk, by Adam steps on all rows.
+def telling_features(held: np.ndarray, at_large: np.ndarray, sizes: tuple[int, int], min_excess: float = 4.0) -> np.ndarray:
+    """Features that toxic texts hold more often than texts at large.
 
-    Only features that toxic texts hold more often than texts at large do get a weight. ``min_excess`` is
+    ``held`` and ``at_large`` say how many of the ``sizes`` toxic and other texts hold each feature. ``min_excess`` is
     the least difference from the expected number of texts, in standard deviations.
     """
-    weights = np.zeros(BUCKETS)
-    sizes = [sum(map(len, texts)) for texts in (toxic, unlabelled)]
-    if not all(sizes):
-        return ToxicityModel(weights.astype(np.float32), -20.0)
-    held, at_large = (sum(np.bincount(features(t)[0], minlength=BUCKETS) for t in texts) for texts in (toxic, unlabelled))
     expected = (at_large + 0.5) * sizes[0] / sizes[1]
-    used = np.flatnonzero(held - expected >= min_excess * np.sqrt(expected + 0.5))
-    column = np.full(BUCKETS, -1)
-    column[used] = np.arange(len(used))
-    groups = []
-    for texts in (toxic, unlabelled):
-        found, owners, n = [], [], 0
-        for part in texts:
-            feature, owner = features(part)
-            chosen = column[feature] >= 0
-            found.append(column[feature[chosen]])
-            owners.append(owner[chosen] + n)
-            n += len(part)
-        groups.append((np.concatenate(found), np.concatenate(owners), n))
+    return np.flatnonzero(held - expected >= min_excess * np.sqrt(expected + 0.5))
+
+
+def fit(toxic: list[list[int]], unlabelled: list[list[int]], used: np.ndarray, prior: float, steps: int = 300,
+        rate: float = 0.05, decay: float = 2e-4) -> ToxicityModel:
+    """Logistic regression under the non-negative positive-unlabelled risk, by Adam steps on all rows.
+
+    Every row lists those of the ``used`` features that its text holds.
+    """
+    weights = np.zeros(BUCKETS)
+    groups = [(np.searchsorted(used, np.concatenate([np.zeros(0, int), *rows]).astype(int)),
+               np.repeat(np.arange(len(rows)), list(map(len, rows))), len(rows)) for rows in (toxic, unlabelled)]
     w = np.zeros(len(used) + 1)
     w[-1] = np.log(prior / (1 - prior))
     first, second = np.zeros_like(w), np.zeros_like(w)
@@ -107,19 +102,45 @@ def fit(toxic: list[Texts], unlabelled: list[Texts], prior: float, steps: int =
 
 
 def train(docs: DataFrame, labels: DataFrame, toxic: int = 2500, unlabelled: int = 7500) -> ToxicityModel:
-    """Fit on about that many confirmed toxic texts and texts at large.
+    """Fit on about that many confirmed toxic texts and texts at large; only their telling features reach the driver.
 
     The share of toxic texts is taken from all labels. Labels without a document, and NULL ones, do not count.
     """
     marks = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    known = docs.select("doc_id", "text").join(marks, "doc_id")
-    prior = known.agg(F.avg("toxic")).first()[0] or 0.0
+    prior = docs.select("doc_id").join(marks, "doc_id").agg(F.avg("toxic")).first()[0] or 0.0
     if not 0 < prior < 1:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), -20.0)
-    pack = lambda rows: list(slices(pa.array([r[0] for r in rows.collect()], pa.string())))
-    some = pack(sample(known.where("toxic = 1").select("text"), "text", toxic).orderBy("text"))
-    rest = pack(sample(docs.select("text"), "text", unlabelled).orderBy("text"))
-    return fit(some, rest, prior)
+    confirmed = docs.select("doc_id", "text").join(marks.where("toxic = 1"), "doc_id", "left_semi").select("text")
+    rows = cut_lineage(reduce(DataFrame.union, (
+        sample(texts, "text", size).select(F.lit(group).alias("toxic"), held_features(F.col("text")).alias("features"))
+        for group, texts, size in ((1, confirmed, toxic), (0, docs.select("text"), unlabelled)))))
+    sizes = dict(rows.groupBy("toxic").count().collect())
+    if len(sizes) < 2:
+        return ToxicityModel(np.zeros(BUCKETS, np.float32), -20.0)
+    counts = np.zeros((2, BUCKETS))
+    for group, feature, n in rows.select("toxic", F.explode("features").alias("feature")).groupBy("toxic", "feature").count().collect():
+        counts[group, feature] = n
+    used = telling_features(counts[1], counts[0], (sizes[1], sizes[0]))
+    held = rows.select("toxic", F.array_sort(F.array_intersect("features", F.lit(used.astype(np.int32)))).alias("held")).collect()
+    # In a fixed order, so that a rerun adds up the same way.
+    some, rest = (sorted(r.held for r in held if r.toxic == group) for group in (1, 0))
+    return fit(some, rest, used, prior)
+
+
+def held_features(text: Column) -> Column:
+    """The different features of each whole text."""
+    @F.arrow_udf("array<int>")
+    def held(texts: pa.Array) -> pa.Array:
+        parts = [np.zeros(0, np.int64)]
+        sizes = [np.zeros(1, np.int64)]
+        for part in slices(texts):
+            feature, owner = features(part)
+            parts.append(feature)
+            sizes.append(np.bincount(owner, minlength=len(part)))
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()),
+                                        pa.array(np.concatenate(parts), pa.int32()))
+
+    return held(text)
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
