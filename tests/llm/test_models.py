@@ -5,10 +5,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from weekdelta.llm import decontamination, katz, language, queries, resampling, url_filter
+from weekdelta.llm.text_arrays import slices
 
 
 def test_languages_of_held_out_documents(spark, corpus):
@@ -194,3 +196,38 @@ def test_url_scores_by_plain_markov_models(spark):
     rows = url_filter.score(spark.createDataFrame([(a,) for a in asked], "symbols string"), url_filter.train(urls)).collect()
     for row in rows:
         assert row.score == pytest.approx(expected(row.symbols)), row.symbols
+
+
+def test_short_benchmark_items_as_exact_words(spark):
+    texts = ["we saw Three  blind\nmice run", "three blind mice", "blind mice three", "three blind", None, "yes"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "three blind mice"), (8, " Yes "), (9, "three blind mice")], "item_id long, text string")
+    rows = sorted(tuple(r) for r in decontamination.benchmark_passages(docs, benchmark).collect())
+    assert rows == [(0, 7, 2, 1.0), (0, 9, 2, 1.0), (1, 7, 0, 1.0), (1, 9, 0, 1.0), (5, 8, 0, 1.0)]
+    # A phrase inside a longer text does not condemn it.
+    assert {r.doc_id for r in decontamination.keep_clean(docs, benchmark).collect()} == {0, 2, 3, 4}
+
+
+def test_language_scores_by_plain_kernel():
+    """Scores of stretches, each a plain set of n-grams; the text spans several steps of the operator."""
+    rng = np.random.default_rng(4)
+    model = language.LanguageModel(("a", "b"), rng.normal(size=(language.BUCKETS, 2)).astype(np.float32))
+    texts = ["", "abc", "x", "".join(rng.choice(list("abcd e.É"), 3000)), None]
+    together, language.TOGETHER = language.TOGETHER, 3
+    try:
+        found = np.concatenate([model.scores(part) for part in slices(pa.array(texts))])
+    finally:
+        language.TOGETHER = together
+    for text, scores in zip(texts, found):
+        data, expected = (text or "").encode(), np.zeros(2)
+        for at in range(0, len(data), language.STRETCH):
+            stretch = [b if b >= 128 or chr(b).isalpha() else 32 for b in data[at:at + language.STRETCH].lower()]
+            buckets = set()
+            for n in language.GRAMS:
+                for i in range(len(stretch) - n + 1):
+                    gram = n
+                    for b in stretch[i:i + n]:
+                        gram = gram * 0x01000193 % 2 ** 32 ^ b
+                    buckets.add((gram * 0x9E3779B1 % 2 ** 32) >> 20)
+            expected += model.weights[sorted(buckets)].sum(0) / max(len(buckets), 1) ** 0.5 * len(stretch)
+        assert scores == pytest.approx(expected / max(len(data), 1), abs=1e-4)

@@ -22,6 +22,8 @@ from weekdelta.llm.sampling import fold, sample
 from weekdelta.llm.text_arrays import LOWER, Texts, slices
 
 STRETCH = 512
+#: Stretches whose vectors are held at a time, 16 MB.
+TOGETHER = 1024
 GRAMS = (2, 3, 4)
 BUCKETS = 4096
 UNKNOWN = "und"
@@ -36,21 +38,27 @@ class LanguageModel:
 
     def scores(self, texts: Texts) -> np.ndarray:
         """For every text the mean score of its stretches for each language, about -1 to 1."""
-        vectors, owner, sizes = presence(texts)
+        offsets, owner = stretches(texts)
         total = np.zeros((len(texts), len(self.languages)))
-        np.add.at(total, owner, (vectors @ self.weights) * sizes[:, None])
-        return total / np.maximum(np.bincount(owner, sizes, len(texts)), 1)[:, None]
+        for first in range(0, len(owner), TOGETHER):
+            some = offsets[first:first + TOGETHER + 1]
+            scores = presence(Texts(texts.data[some[0]:some[-1]], some - some[0])) @ self.weights
+            np.add.at(total, owner[first:first + TOGETHER], scores * np.diff(some)[:, None])
+        return total / np.maximum(np.diff(texts.offsets), 1)[:, None]
 
 
-def presence(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Unit presence vectors of all stretches, the text of each, and its size in bytes."""
-    sizes = np.diff(texts.offsets)
-    pieces = -(-sizes // STRETCH)
-    first = np.cumsum(pieces) - pieces
+def stretches(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Offsets of all stretches, end to end, and the text of each."""
+    pieces = -(-np.diff(texts.offsets) // STRETCH)
     owner = np.repeat(np.arange(len(texts)), pieces)
-    at = np.arange(len(texts.data))
-    row = np.repeat(first, sizes) + (at - np.repeat(texts.offsets[:-1], sizes)) // STRETCH
-    vectors = np.zeros((len(owner), BUCKETS), np.float32)
+    number = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    return np.append(texts.offsets[owner] + number * STRETCH, len(texts.data)), owner
+
+
+def presence(texts: Texts) -> np.ndarray:
+    """The unit presence vector of each text's n-grams; all zeros if it has none."""
+    row = np.repeat(np.arange(len(texts)), np.diff(texts.offsets))
+    vectors = np.zeros((len(texts), BUCKETS), np.float32)
     codes = _FOLDED[texts.data]
     for n in GRAMS:
         gram = np.full(max(len(codes) - n + 1, 0), n, np.uint32)
@@ -60,7 +68,7 @@ def presence(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         inside = row[:len(gram)] == row[n - 1:]
         vectors[row[:len(gram)][inside], gram[inside]] = 1
     norm = np.sqrt(vectors.sum(1, keepdims=True))
-    return vectors / np.maximum(norm, 1), owner, np.bincount(row, minlength=len(owner)).astype(float)
+    return vectors / np.maximum(norm, 1)
 
 
 def fit(texts: list[str], languages: list[str], landmarks: int = 400, ridge: float = 0.1) -> LanguageModel:
@@ -68,10 +76,8 @@ def fit(texts: list[str], languages: list[str], landmarks: int = 400, ridge: flo
     names = tuple(sorted(set(languages)))
     if not names:
         return LanguageModel((), np.zeros((BUCKETS, 0), np.float32))
-    x = np.concatenate([np.zeros((0, BUCKETS), np.float32)] + [
-        presence(Texts(part.data, np.array([0, len(part.data)])))[0][:1] if len(part.data) else
-        np.zeros((1, BUCKETS), np.float32)
-        for text in texts for part in slices(pa.array([text], pa.string()))])
+    starts = pa.array([text.encode()[:STRETCH] for text in texts], pa.binary())
+    x = np.concatenate([presence(part) for part in slices(starts)])
     marks = x[np.random.default_rng(7).permutation(len(x))[:landmarks]]
     values, vectors = np.linalg.eigh(marks @ marks.T)
     good = values > 1e-6

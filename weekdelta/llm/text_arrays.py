@@ -57,8 +57,8 @@ class Spans:
 
 
 def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[Texts]:
-    """Cut a string column into :class:`Texts`; NULL counts as an empty text."""
-    column = pc.fill_null(column, "").cast(pa.large_binary())
+    """Cut a string or binary column into :class:`Texts`; NULL counts as an empty text."""
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     _, ends, data = column.buffers()
     if not len(column):
         return
