@@ -1,8 +1,8 @@
 """URL verdicts: rules first, and for all other URLs two character models learned from those that rules decide.
 
 One smoothed Markov model describes accepted URLs, one rejected URLs. How
-many characters of context they use varies: a context counts only if it makes
-up a fixed share of all positions, so both models have a bounded size. They
+many characters of context they use varies: the longest context that training saw decides.
+The small alphabet bounds the number of contexts, so none has to be left out. The models
 are laid out as one automaton, whose state is the longest known context and whose steps
 carry the difference of the two log-likelihoods. The mean step of a URL is
 compared with a threshold that nearly all accepted URLs pass.
@@ -21,9 +21,8 @@ from weekdelta.session import cut_lineage
 
 #: Letters, any digit, three marks, any other character, and the place before the first one.
 ALPHABET = string.ascii_lowercase + "0./-_^"
-DEPTH = 4
-#: A context shorter than DEPTH + 1 is kept if it makes up one of this many positions.
-MOST_CONTEXTS = 1000
+#: Most characters of context. There are at most 33,825 contexts of up to three characters, about 30 MB of steps.
+DEPTH = 3
 PRIOR = 4.0
 
 
@@ -77,11 +76,9 @@ def train(urls: DataFrame) -> DataFrame:
     """
     counts = cut_lineage(_contexts(urls))
     totals = counts.groupBy("context").agg(F.sum("accepted").alias("all_accepted"), F.sum("rejected").alias("all_rejected"))
-    positions = totals.where("context = ''").select(F.col("all_accepted") + F.col("all_rejected")).first()
-    kept = totals.where((F.col("all_accepted") + F.col("all_rejected")) * MOST_CONTEXTS >= (positions[0] if positions else 0))
     root = counts.sparkSession.range(1).select(
         F.lit("").alias("context"), F.lit(0).cast("long").alias("all_accepted"), F.lit(0).cast("long").alias("all_rejected"))
-    kept = kept.union(root).groupBy("context").agg(F.sum("all_accepted").alias("all_accepted"), F.sum("all_rejected").alias("all_rejected"))
+    kept = totals.union(root).groupBy("context").agg(F.sum("all_accepted").alias("all_accepted"), F.sum("all_rejected").alias("all_rejected"))
     letters = F.explode(F.array(*map(F.lit, ALPHABET))).alias("next")
     cells = cut_lineage(kept.select("*", letters).join(counts, ["context", "next"], "left").na.fill(0))
 
