@@ -1,5 +1,6 @@
 """Tokenizer-based operators against their libraries and plain Python. All texts here are made up for the tests."""
 
+import base64
 import random
 import re
 from collections import Counter
@@ -7,10 +8,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pytest
 import sentencepiece
+import tiktoken
 from tokenizers import Tokenizer
 
-from weekdelta.llm import fertility, near_duplicates, pieces, token_counts
+from weekdelta.llm import fertility, near_duplicates, pieces, queries, token_counts
 from weekdelta.llm.text_arrays import slices, words
 
 ODD = ["", None, " ", "   ", "a", "a   b\n\n c  \n", "don't 'tis 's's we'll they've '  'll x'", "!'s a's '' ''s",
@@ -73,14 +76,39 @@ def plain_measures(text):
     return len(found), sum(map(len, found)), len(re.findall(r"[#*$%&|<>]", text)), lines, len(repeated)
 
 
-def test_quality_measures(piece_model):
+def test_quality_measures():
     texts = made_up(2000, ["a a a ", "\nthe the\n"])
-    parts = [fertility.measure(part, piece_model) for part in slices(pa.array(texts), 5000)]
+    parts = [fertility.measure(part, queries.vocabularies()) for part in slices(pa.array(texts), 5000)]
     found = zip(*(np.concatenate([p[name] for p in parts]).tolist() for name in list(fertility.MEASURES)[:5]))
     assert list(found) == [plain_measures(t) for t in texts]
 
 
-def test_fertility_rejects_encoded_data_and_keeps_prose(spark, piece_model):
+def test_vocabulary_measures_by_the_libraries():
+    texts, vocabularies = made_up(300, ["|||", "straße", "ления"]), queries.vocabularies()
+    parts = [fertility.measure(part, vocabularies) for part in slices(pa.array(texts), 5000)]
+    pieces_of = sentencepiece.SentencePieceProcessor(model_proto=vocabularies.pieces)
+    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabularies.ranks.splitlines())}
+    encoding = tiktoken.Encoding("plain", pat_str=r"\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+|\s+", mergeable_ranks=ranks, special_tokens={})
+    names = ("chars_per_token", "byte_share", "token_entropy", "chars_per_rank")
+    for text, *found in zip(texts, *(np.concatenate([p[n] for p in parts]) for n in names)):
+        split = re.findall("[^\x20\x09-\x0D]+", text or "")
+        ids = [i for w in split for i in pieces_of.encode(w)]
+        ranked = sum(len(encoding.encode_ordinary(w[i:i + fertility.WORD_PART])) for w in split for i in range(0, len(w), fertility.WORD_PART))
+        shares = np.array(list(Counter(ids).values())) / max(len(ids), 1)
+        size = sum(map(len, split))
+        assert found == pytest.approx([size / max(len(ids), 1), sum(map(pieces_of.is_byte, ids)) / max(len(ids), 1),
+                                       -(shares * np.log2(shares)).sum(), size / max(ranked, 1)])
+
+
+def test_fertility_tells_junk_from_each_language(spark, larger_corpus):
+    """Among documents that pass the base rules, the usual ranges alone reject most junk and nearly no good text."""
+    rows = queries.quality_rules(spark, larger_corpus).where("not base_failed").join(
+        queries.table(spark, larger_corpus, "labels").dropDuplicates(["doc_id"]), "doc_id").select("quality", "kept").collect()
+    rejected = {q: np.mean([not r.kept for r in rows if r.quality == q]) for q in (0, 1)}
+    assert rejected[0] > 0.7 and rejected[1] < 0.005
+
+
+def test_fertility_rejects_encoded_data_and_keeps_prose(spark):
     rng = random.Random(1)
     encoded = " ".join("".join(rng.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/=") for _ in range(60)) for _ in range(60))
     prose = ("The ferry left before sunrise, and nobody on the pier noticed how quietly the old captain had gone. "
@@ -88,7 +116,7 @@ def test_fertility_rejects_encoded_data_and_keeps_prose(spark, piece_model):
              "says that storms used to arrive without any warning; today we read about them days ahead, yet people "
              "continue to check the sky, the gulls and the colour of the water before they untie a single rope.")
     docs = spark.createDataFrame([(1, prose), (2, encoded), (3, "too short")], "doc_id long, text string")
-    assert [r.doc_id for r in fertility.keep_good(docs, piece_model).collect()] == [1]
+    assert [r.doc_id for r in fertility.keep_good(docs, queries.vocabularies()).collect()] == [1]
 
 
 def plain_simhash(text, shingle):

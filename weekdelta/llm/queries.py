@@ -16,6 +16,7 @@ from weekdelta.llm import (decontamination, fertility, katz, language, near_dupl
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 PIECES = "piece_bpe_32k.model"
 BYTE_BPE = "byte_bpe_50k.json"
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -26,6 +27,10 @@ def piece_model() -> bytes:
     return Path(counts.tokenizer_file(PIECES)).read_bytes()
 
 
+def vocabularies() -> fertility.Vocabularies:
+    return fertility.Vocabularies(piece_model(), Path(counts.tokenizer_file(MULTILINGUAL_RANKS)).read_bytes())
+
+
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block every page's URL, by :data:`URL_RULES` or else by its likeness to URLs under those rules."""
     return url_filter.verdicts(table(spark, root, "pages"), URL_RULES)
@@ -64,7 +69,7 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Length, repetition and vocabulary fit of every document, and whether it is kept."""
-    return fertility.quality_rules(table(spark, root, "documents"), piece_model())
+    return fertility.quality_rules(table(spark, root, "documents"), vocabularies())
 
 
 def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
