@@ -12,13 +12,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from weekdelta.llm import decontamination, fertility, language, near_duplicates, pieces
-from weekdelta.llm.queries import piece_model, table
+from weekdelta.llm.queries import piece_model, table, vocabularies
 from weekdelta.session import output_path
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are long and varied enough and that a public vocabulary fits."""
-    return fertility.keep_good(docs, piece_model())
+    """Documents that are long and varied enough and that public vocabularies fit as usual in their language."""
+    return fertility.keep_good(docs, vocabularies())
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
