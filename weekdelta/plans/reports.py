@@ -10,6 +10,8 @@ calendar (one per weekly snapshot), not by the data.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -195,10 +197,12 @@ def pivot_snapshots(spark: SparkSession, root: str, spec: str = DEFAULT_SPEC) ->
     return R.pivot_snapshots(M.merged_panel(tables, spec), dates)
 
 
-def align_snapshots(spark: SparkSession, root: str, spec: str = DEFAULT_SPEC) -> DataFrame:
-    """Per-date slices of the panel full-outer-joined on the identity, NULL matching NULL.
+def align_snapshots(spark: SparkSession, root: str, spec: str = DEFAULT_SPEC, buckets: int = 32) -> DataFrame:
+    """Per-date slices of the panel joined side by side on the identity, NULL matching NULL.
 
-    The panel is stored once, by date, so each slice reads only its own rows.
+    The panel is stored once as a table by date, in ``buckets`` by identity. Each slice then reads only its own rows,
+    and all slices join bucket by bucket: one shuffle whatever the number of dates. One date's part of a bucket should
+    fit a task. The table stays in the catalog as long as the result is in use.
     """
     resolve_spec(spec)
     tables = load(spark, root)
@@ -206,26 +210,22 @@ def align_snapshots(spark: SparkSession, root: str, spec: str = DEFAULT_SPEC) ->
     names = EQUITY_CATALOG.names
     if not dates:
         return pivot_snapshots(spark, root, spec)
-    panel = M.merged_panel(tables, spec)
-    stored = IO.publish(spark, panel.repartitionByRange(DATE, CODE), output_path(spark, root, "slices"), "parquet",
-                        may_be_empty=True, partition_by=(DATE,))
-    panel = spark.read.schema(panel.schema).parquet(stored)
-    acc = None
-    for i, d in enumerate(sorted(dates, reverse=True)):
-        s = (panel.where(F.col(DATE) == d)
-             .select(*[F.col(k).alias(f"{k}_{i}") for k in IDENTITY],
-                     F.array(*[F.col(m) for m in names]).alias(f"v_{i}")))
-        if acc is None:
-            acc = s.select(*[F.col(f"{k}_{i}").alias(k) for k in IDENTITY], f"v_{i}")
-            continue
-        cond = [acc[k].eqNullSafe(s[f"{k}_{i}"]) for k in IDENTITY]
-        acc = acc.join(s, cond, "full").select(
-            *[F.coalesce(acc[k], s[f"{k}_{i}"]).alias(k) for k in IDENTITY],
-            *[f"v_{j}" for j in range(i + 1)])
+    # JSON tells NULL from text, so equal identities are those with equal text here.
+    identity = F.to_json(F.array(*IDENTITY)).alias("identity")
+    table = f"weekdelta_slices_{uuid.uuid4().hex}"
+    (M.merged_panel(tables, spec).select(identity, DATE, *IDENTITY, F.array(*names).alias("row"))
+     .repartition(buckets, "identity").write.partitionBy(DATE).bucketBy(buckets, "identity").sortBy("identity")
+     .option("path", output_path(spark, root, "slices", table)).saveAsTable(table))
+    stored = spark.table(table)
+    # Left joins from the list of all identities keep its partitioning, which full outer joins would lose.
+    aligned = stored.select("identity", *IDENTITY).distinct()
+    for d in dates:
+        rows = stored.where(F.col(DATE) == d).select("identity", F.col("row").alias(f"row_{d}"))
+        aligned = aligned.join(rows.hint("merge"), "identity", "left")
     blank = F.array_repeat(F.lit(None).cast("string"), len(names))
-    values = F.flatten(F.array(*[F.coalesce(F.col(f"v_{i}"), blank) for i in range(len(dates))]))
+    values = F.flatten(F.array(*[F.coalesce(f"row_{d}", blank) for d in sorted(dates, reverse=True)]))
     keys = F.array(*[F.lit(k) for k in R.cell_keys(dates, names)])
-    return acc.select(*IDENTITY, F.map_from_arrays(keys, values).alias("cells"))
+    return aligned.select(*IDENTITY, F.map_from_arrays(keys, values).alias("cells"))
 
 
 def label_columns(spark: SparkSession, root: str, spec: str = DEFAULT_SPEC) -> DataFrame:
