@@ -1,6 +1,7 @@
 """Learned operators: held-out accuracy, normalised probabilities and plain recomputation."""
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -231,3 +232,31 @@ def test_language_scores_by_plain_kernel():
                     buckets.add((gram * 0x9E3779B1 % 2 ** 32) >> 20)
             expected += model.weights[sorted(buckets)].sum(0) / max(len(buckets), 1) ** 0.5 * len(stretch)
         assert scores == pytest.approx(expected / max(len(data), 1), abs=1e-4)
+
+
+def test_benchmark_passages_against_all_windows(spark):
+    """Every window of every document against every item, by plain counts of five-word shingles."""
+    rng = random.Random(11)
+    items = {i: [rng.choice("abcdefgh") + str(rng.randrange(40)) for _ in range(rng.choice([30, 45]))] for i in range(6)}
+    texts = {}
+    for n in range(60):
+        part = list(items[rng.randrange(6)])
+        for _ in range(rng.randrange(4)):
+            part[rng.choice([0, 1, 2, -2, -1, rng.randrange(len(part))])] = "edited"
+        around = [[f"w{rng.randrange(500)}" for _ in range(rng.randrange(30))] for _ in range(2)]
+        texts[n] = around[0] + part + around[1]
+    shingled = lambda words: [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+    expected = {}
+    for n, text in texts.items():
+        for item, words in items.items():
+            windows, own = shingled(text), shingled(words)
+            for at in range(max(len(windows) - len(own), 0) + 1):
+                a, b = Counter(windows[at:at + len(own)]), Counter(own)
+                similarity = (a & b).total() / (a | b).total()
+                if similarity >= 0.8 and similarity > expected.get((n, item), (0, 0))[1]:
+                    expected[n, item] = at, similarity
+    docs = spark.createDataFrame([(n, " ".join(t)) for n, t in texts.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    rows = decontamination.benchmark_passages(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id): (r.position, r.similarity) for r in rows} == expected
+    assert 10 < len(expected) < 60

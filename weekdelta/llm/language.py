@@ -101,6 +101,7 @@ def predict(text: Column, model: LanguageModel) -> Column:
     """A struct of ``lang`` and ``score`` (0 to 1) for each whole text.
 
     Texts that are NULL or hold no letter, and all texts under a model without languages, are ``und`` with score 0.
+    Of languages with equal scores the first by name counts.
     """
     names = np.array([*model.languages, UNKNOWN])
 
