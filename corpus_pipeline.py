@@ -17,22 +17,22 @@ from weekdelta.session import output_path
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are long and varied enough and that public vocabularies fit as usual in their language."""
+    """Documents that are long and varied enough and that public vocabularies fit as usual in their language; NULL and empty texts go."""
     return fertility.keep_good(docs, vocabularies())
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is told with some certainty."""
+    """Documents whose language is told with some certainty; texts without a letter go."""
     return language.keep_identified(docs)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates; of repeated rows one stays, of NULL and empty texts one."""
     return near_duplicates.keep_one(docs, shingle=3, distance=3)
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark passage."""
+    """Documents that hold no benchmark passage; NULL and empty texts hold none."""
     return decontamination.keep_clean(docs, table(spark, sf_dir, "benchmark"))
 
 
