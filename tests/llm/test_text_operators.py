@@ -127,6 +127,14 @@ def plain_simhash(text, shingle):
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
+def test_entries_of_fingerprints_are_never_broadcast(spark):
+    """A few fingerprints look small, but each has over a hundred entries."""
+    pairs = near_duplicates.close_pairs(spark.createDataFrame([(0,), (7,), (-1,)], "fingerprint long"), 3)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert [tuple(r) for r in pairs.distinct().collect()] == [(0, 7)]
+
+
 def test_near_duplicates_against_all_pairs(spark):
     rng = random.Random(3)
     base = ["".join(rng.choice("abcdef") for _ in range(3)) for _ in range(60)]
