@@ -92,3 +92,16 @@ def test_history_from_text_reports(spark, scratch):
     assert Counter(map(tuple, found)) == Counter([
         ("20250113", "1001", "price", "6", 'B "\nC', "S", "20250120"), ("20250113", "1001", "pbr", " --", "A", None, "20250113"),
         ("20250120", "1002", "price", "8", "D", "S", "20250120")])
+
+
+def plan(df, kind="executedPlan"):
+    return getattr(df._jdf.queryExecution(), kind)().toString()
+
+
+def test_slices_are_shuffled_once_however_many_reports_use_them(spark):
+    slices = spark.createDataFrame([("20250106", "20250106", "1", "a", "b", [], [], None)], archive.SLICE)
+    uses = spark.createDataFrame([(p, ["20250106"], "20250106", "20250106") for p in ("20250106", "20250113")],
+                                 "published_on string, days array<string>, target_date string, known_on string")
+    found = archive.reports_from_slices(archive._used_in(slices, uses))
+    assert plan(found).count("Exchange hashpartitioning") == 1
+    assert sorted(r.published_on for r in found.select("published_on").collect()) == ["20250106", "20250113"]
