@@ -10,6 +10,7 @@ from weekdelta.operators import compare as C
 from weekdelta.operators import dates as D
 from weekdelta.plans import archive, ingest, reports
 from weekdelta.sources import landing as L
+from weekdelta.sources import report_io as IO
 
 WEEKS = ["20210104", "20210208", "20220110", "20230606"]
 
@@ -105,3 +106,11 @@ def test_slices_are_shuffled_once_however_many_reports_use_them(spark):
     found = archive.reports_from_slices(archive._used_in(slices, uses))
     assert plan(found).count("Exchange hashpartitioning") == 1
     assert sorted(r.published_on for r in found.select("published_on").collect()) == ["20250106", "20250113"]
+
+
+def test_cells_of_old_reports_are_grouped_without_another_shuffle(spark, scratch):
+    report = [("日付,コード,株価_20250106",), ("20250106,1,5",)]
+    spark.createDataFrame(report, "value string").coalesce(1).write.text(f"{scratch}/reports/published_on=20250113")
+    cells = IO.read_report_cells(spark, f"{scratch}/reports").groupBy("target_date", "code", "metric").agg(F.max("raw"))
+    assert "hashpartitioning(target_date" not in plan(cells)
+    assert [tuple(r) for r in cells.collect()] == [("20250106", "1", "price", "5")]
