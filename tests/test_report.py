@@ -211,3 +211,10 @@ def test_colored_sheet_has_each_color_beside_its_cell(spark, sf001, scratch):
 def _newest(spark, root, n):
     tables = reports.load(spark, root)
     return tables, D.newest_dates(tables["listings"], n)
+
+
+def test_rows_are_sorted_before_their_cells_are_laid_out(spark, sf001):
+    """Blank dates and cell keys would make up most of what sorting moves."""
+    report = reports.full_history_report(spark, sf001)
+    above, _, below = report._jdf.queryExecution().optimizedPlan().toString().partition("Sort [")
+    assert "map_zip_with" in above and "map_zip_with" not in below

@@ -43,12 +43,20 @@ def pivot_snapshots(panel: DataFrame, dates, catalog: Catalog = EQUITY_CATALOG,
     number of dates, and a group holds one identity's history, bounded by
     the number of dates.
     """
-    dates = sorted(set(dates))
-    names = catalog.names
-    n = len(names)
     if not dates:
         return panel.sparkSession.createDataFrame(
             [], ", ".join(f"{k} string" for k in keys) + ", cells map<string,string>")
+    return lay_cells(choose_rows(panel, dates, catalog, keys, stacked), dates, catalog, labelled)
+
+
+def choose_rows(panel: DataFrame, dates, catalog: Catalog = EQUITY_CATALOG, keys=IDENTITY,
+                stacked: bool = False) -> DataFrame:
+    """The rows of :func:`pivot_snapshots` with the panel row chosen on each of their dates as ``chosen``.
+
+    They hold no keys and no blank dates, so they are far smaller than with ``cells``. Sort them in this form.
+    """
+    dates = sorted(set(dates))
+    names = catalog.names
     vals = F.array(*[F.col(m).cast("string") for m in names])
     # Rows stand in the order of their texts, NULL after all text.
     rows = F.array_sort(F.collect_list(F.transform(vals, lambda x: F.struct(x.isNull().alias("none"), x.alias("text")))))
@@ -67,27 +75,37 @@ def pivot_snapshots(panel: DataFrame, dates, catalog: Catalog = EQUITY_CATALOG,
                 .withColumn("_strides", F.when(F.col("_total") > 1, strides))
                 .withColumn("_idx", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_total") - 1))))
 
-    key_names = F.array(*[F.lit(k) for k in (catalog.labels if labelled else names)])
-    positions = F.array(*[F.lit(j) for j in range(n)])
-
     def pick(e, i):
         choice = F.when(F.col("_total") == 1, F.lit(1)).otherwise(
             (F.floor(F.col("_idx").cast("decimal(20,0)")
                      / F.element_at("_strides", i + 1).cast("decimal(20,0)"))
              % F.size(e["rows"])).cast("int") + 1)
         row = F.get(e["rows"], F.col("_idx").cast("int")) if stacked else F.element_at(e["rows"], choice)
+        return F.struct(e["d"].alias("d"), row.alias("row"))
+
+    return expanded.select(*keys, F.transform("entries", pick).alias("chosen"))
+
+
+def lay_cells(rows: DataFrame, dates, catalog: Catalog = EQUITY_CATALOG, labelled: bool = False) -> DataFrame:
+    """``cells`` in place of ``chosen``: every metric on every date."""
+    names, dates = catalog.labels if labelled else catalog.names, sorted(set(dates))
+    n = len(names)
+    key_names = F.array(*[F.lit(k) for k in names])
+    positions = F.array(*[F.lit(j) for j in range(n)])
+
+    def pairs(e):
         return F.transform(positions, lambda j: F.struct(
-            F.concat(F.get(key_names, j), F.lit("_"), e["d"]).alias("key"), F.get(row, j).alias("value")))
+            F.concat(F.get(key_names, j), F.lit("_"), e["d"]).alias("key"), F.get(e["row"], j).alias("value")))
 
     # Cells present in this output row, then laid over the constant map of every key
     # (newest date first, catalog order) so absent dates read as NULL.
-    present = F.map_from_entries(F.flatten(F.transform("entries", pick)))
+    present = F.map_from_entries(F.flatten(F.transform("chosen", pairs)))
     desc_dates = F.array(*[F.lit(d) for d in sorted(dates, reverse=True)])
     all_keys = F.flatten(F.transform(desc_dates, lambda d: F.transform(
         key_names, lambda k: F.concat(k, F.lit("_"), d))))
     blank = F.map_from_arrays(all_keys, F.array_repeat(F.lit(None).cast("string"), n * len(dates)))
     cells = F.map_zip_with(blank, present, lambda _k, _none, v: v)
-    return expanded.select(*keys, cells.alias("cells"))
+    return rows.select(*[cells.alias("cells") if c == "chosen" else c for c in rows.columns])
 
 
 def label_columns(report: DataFrame, catalog: Catalog = EQUITY_CATALOG) -> DataFrame:

@@ -47,14 +47,13 @@ def build_report(tables, dates, catalog: Catalog = EQUITY_CATALOG, by_code: bool
     spine_rows = D.filter_dates(tables[SPINE], dates)
     links = M.latest_links(spine_rows)
     if by_code:
-        labelled = R.pivot_snapshots(panel, dates, catalog, keys=(CODE,), stacked=stacked,
-                                     labelled=True)
+        rows = R.choose_rows(panel, dates, catalog, keys=(CODE,), stacked=stacked)
         names = M.latest_panel_row(panel.select(CODE, DATE, "name", "sector"))
-        labelled = labelled.join(names.select(CODE, "name", "sector"), CODE, "left")
+        rows = rows.join(names.select(CODE, "name", "sector"), CODE, "left")
     else:
-        labelled = R.pivot_snapshots(panel, dates, catalog, stacked=stacked, labelled=True)
-    report = R.layout_report(M.attach_latest(labelled, links), dates)
-    return R.sort_report(report)
+        rows = R.choose_rows(panel, dates, catalog, stacked=stacked)
+    rows = R.sort_report(M.attach_latest(rows, links))
+    return R.layout_report(R.lay_cells(rows, dates, catalog, labelled=True), dates)
 
 
 def empty_report(spark: SparkSession) -> DataFrame:
