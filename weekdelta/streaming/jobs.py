@@ -131,7 +131,7 @@ def ingest_weekly_stream(spark: SparkSession, root: str, out: str | None = None,
             return
         everything = spark.read.schema(LANDED_SCHEMA).parquet(f"{out}/landed")
         of_weeks = F.col("week").isin([w for w in weeks if w])
-        landed = L.distinct_lines(everything.where(of_weeks | F.col("week").isNull() if None in weeks else of_weeks))
+        landed = everything.where(of_weeks | F.col("week").isNull() if None in weeks else of_weeks)
         files = batch.select("file_name").distinct()
         arrived = batch.select(*L.DELIVERY).distinct()
         L.quarantine(L.judge_lines(landed.join(arrived, L.DELIVERY, "left_semi"))) \
@@ -141,7 +141,7 @@ def ingest_weekly_stream(spark: SparkSession, root: str, out: str | None = None,
                          .select(DATE).distinct().collect())
         if not touched:
             return
-        relevant = L.distinct_lines(everything.where(F.col("week").isNull() | F.col("week").isin(touched)))
+        relevant = everything.where(F.col("week").isNull() | F.col("week").isin(touched))
         judged = L.judge_lines(relevant).where(F.col(DATE).isin(touched))
         loaded = L.winning_rows(L.latest_only(judged))
         markers = _partition_markers(spark, touched)
