@@ -75,7 +75,8 @@ def duplicate_keys(tables) -> DataFrame:
     """Keys with more than one row, and how many distinct rows they hold."""
     parts = []
     for t in TABLES:
-        per_key = (_row_copies(tables[t]).groupBy(*KEY)
+        # Rows are dealt out by key first: hardly any are equal, so a task that groups what it scans holds all of it.
+        per_key = (_row_copies(tables[t].repartition(*KEY)).groupBy(*KEY)
                    .agg(F.sum("copies").cast("bigint").alias("rows"),
                         F.count(F.lit(1)).cast("bigint").alias("distinct_rows")))
         parts.append(per_key.where("rows > 1").withColumn("table_name", F.lit(t)))
