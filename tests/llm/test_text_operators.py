@@ -135,6 +135,14 @@ def test_entries_of_fingerprints_are_never_broadcast(spark):
     assert [tuple(r) for r in pairs.distinct().collect()] == [(0, 7)]
 
 
+def test_groups_of_documents_are_never_broadcast(spark):
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "a b c d"), (3, "e f g")], "doc_id long, text string")
+    for found in (near_duplicates.near_duplicates(docs), near_duplicates.keep_one(docs)):
+        found.collect()  # Joins can still turn into broadcasts while they run.
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates_against_all_pairs(spark):
     rng = random.Random(3)
     base = ["".join(rng.choice("abcdef") for _ in range(3)) for _ in range(60)]
