@@ -80,3 +80,10 @@ def test_ingest_stream_restart(spark, sf001, landing):
         return Counter((r.feed, r.target_date, r.code, tuple(sorted(r.fields.items())), r.file_name,
                         r.landed_at, r.line_no) for r in df.collect())
     assert norm(got) == norm(want)
+
+
+def test_ingest_stream_judges_each_line_once(spark, sf001, scratch, monkeypatch):
+    judged, judge = [], S.L.judge_lines
+    monkeypatch.setattr(S.L, "judge_lines", lambda lines: judged.append(lines.count()) or judge(lines))
+    S.ingest_weekly_stream(spark, sf001, out=scratch)
+    assert sum(judged) == ingest.read_feed_lines(spark, sf001).count()

@@ -134,16 +134,20 @@ def ingest_weekly_stream(spark: SparkSession, root: str, out: str | None = None,
         landed = everything.where(of_weeks | F.col("week").isNull() if None in weeks else of_weeks)
         files = batch.select("file_name").distinct()
         arrived = batch.select(*L.DELIVERY).distinct()
-        L.quarantine(L.judge_lines(landed.join(arrived, L.DELIVERY, "left_semi"))) \
+        # A file's lines are judged by that file alone, so each is judged once and stored for all that follows.
+        judged = L.judge_lines(landed.join(files, "file_name", "left_semi"))
+        judged.write.mode("overwrite").parquet(f"{out}/judged/batch={batch_id:012d}")
+        judged = spark.read.schema(judged.schema).parquet(f"{out}/judged/batch={batch_id:012d}")
+        L.quarantine(judged.join(arrived, L.DELIVERY, "left_semi")) \
             .write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id:012d}")
-        touched = sorted(r[0] for r in L.judge_lines(landed.join(files, "file_name", "left_semi"))
-                         .where(F.col("feed").isNotNull() & F.col("reason").isNull())
+        touched = sorted(r[0] for r in judged.where(F.col("feed").isNotNull() & F.col("reason").isNull())
                          .select(DATE).distinct().collect())
         if not touched:
             return
-        relevant = everything.where(F.col("week").isNull() | F.col("week").isin(touched))
-        judged = L.judge_lines(relevant).where(F.col(DATE).isin(touched))
-        loaded = L.winning_rows(L.latest_only(judged))
+        others = everything.where(F.col("week").isNull() | F.col("week").isin(touched)).join(files, "file_name", "left_anti")
+        relevant = L.latest_only(judged.unionByName(L.judge_lines(others))).where(F.col(DATE).isin(touched))
+        # Rows are grouped where they are written: a date's rows make at most a file for each table.
+        loaded = L.winning_rows(relevant.repartition(DATE, "feed")).sortWithinPartitions(DATE, "feed", CODE)
         markers = _partition_markers(spark, touched)
         IO.write_dated(loaded.unionByName(markers), f"{out}/loaded")
         current = spark.read.schema(LOADED_SCHEMA).parquet(f"{out}/loaded").where(F.col(DATE).isin(touched))
