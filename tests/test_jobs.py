@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 import plain_panel as P
@@ -163,6 +164,14 @@ def test_changes_of_resent_files(spark, sf001, deliveries):
     assert want and {(r.file_name, r.landed_at, r.code): (r.change, r.columns) for r in found} == want
 
 
+def test_typed_panel_keeps_a_date_in_one_file(spark, root, scratch):
+    for table, rows in reports.load(spark, root).items():
+        rows.where("target_date >= '20251001'").repartition(8).write.parquet(f"{scratch}/in/{table}.parquet")
+    reports.typed_panel(spark, f"{scratch}/in", out=f"{scratch}/out")
+    files = spark.read.parquet(f"{scratch}/out").select("target_date", F.input_file_name()).distinct()
+    assert files.count() == files.select("target_date").distinct().count() > 1
+
+
 def test_weekly_refresh_uses_what_was_loaded(spark, sf001, scratch):
     cells = ingest.weekly_refresh(spark, sf001, out=scratch)
     loaded = ingest.loaded_rows(spark, sf001).collect()

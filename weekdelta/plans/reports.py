@@ -162,7 +162,8 @@ def typed_panel(spark: SparkSession, root: str, spec: str | None = None, out: st
     """
     bounds = resolve_spec(spec) if spec is not None else ()
     tables = load(spark, root)
-    typed = N.typed_metrics(M.merged_panel(tables, spec), EQUITY_CATALOG)
+    # Dealt out by date while they are texts, rows make a few files a date, not one for each task.
+    typed = N.typed_metrics(M.merged_panel(tables, spec).hint("rebalance", DATE), EQUITY_CATALOG)
     out = out or output_path(spark, root, "typed_panel")
     stored = IO.replace_dates(spark, typed, out, D.collect_dates(tables[SPINE], spec), *bounds)
     return stored if spec is None else D.filter_date_range(stored, spec)
