@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from weekdelta.catalog import EQUITY_CATALOG
+from weekdelta.operators import moves as V
 from weekdelta.operators import successions
 from weekdelta.plans import curated, reports
 
@@ -96,3 +97,15 @@ def test_codes_are_followed_from_the_best_match_down(spark):
 def test_no_listings(spark, sf001):
     listings = reports.load(spark, sf001)["listings"]
     assert curated.code_successions(listings.limit(0)).count() == 0
+
+
+def test_only_unusual_changes_are_placed_among_earlier_ones(spark):
+    """The changes and limits are made up for the test."""
+    changed = spark.createDataFrame([("20250108", "20250101", str(c), "price", c / 10) for c in range(-9, 10)], V.CHANGES)
+    limits = [-0.85 + i / 1000 for i in range(40)]
+    ranges = spark.createDataFrame([("20250108", "price", limits, limits)],
+                                   "target_date string, metric string, low array<double>, high array<double>")
+    found = V.unusual(changed, ranges)
+    assert {(r.code, r.side, r.share) for r in found.collect()} == {("-9", "low", 0.0), ("9", "high", 0.0)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "< element_at(low" in plan and "< element_at(high" in plan
