@@ -114,3 +114,14 @@ def test_cells_of_old_reports_are_grouped_without_another_shuffle(spark, scratch
     cells = IO.read_report_cells(spark, f"{scratch}/reports").groupBy("target_date", "code", "metric").agg(F.max("raw"))
     assert "hashpartitioning(target_date" not in plan(cells)
     assert [tuple(r) for r in cells.collect()] == [("20250106", "1", "price", "5")]
+
+
+def test_a_codes_slices_are_gathered_once_for_all_reports(spark):
+    days = [f"202501{d:02}" for d in (6, 13, 20, 27)]
+    slices = spark.createDataFrame([(d, d, "1", "a", "b", [d] * 27, [None] * 27, None) for d in days], archive.SLICE)
+    uses = spark.createDataFrame([(p, days[:i + 1][::-1], d, d) for i, p in enumerate(days) for d in days[:i + 1]],
+                                 "published_on string, days array<string>, target_date string, known_on string")
+    parts = archive._used_in(slices, uses)
+    assert parts.count() == len(days)
+    found = {r.published_on: r.report_dates for r in archive.reports_from_slices(parts).collect()}
+    assert found == {p: ",".join(days[:i + 1][::-1]) for i, p in enumerate(days)}
